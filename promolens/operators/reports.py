@@ -63,7 +63,7 @@ def discount_slices(df: DataFrame, dims: Iterable[str] = ("customer_location", "
                             F.count_if(side & known).cast("double"))
 
     def per_conversion(side):
-        return F.avg(F.when(side & CONVERTED, F.col("spend"))).cast("double")
+        return F.avg(F.when(side & CONVERTED, F.col("spend").cast("double")))
 
     out = df.groupBy(*dims).agg(
         F.when(F.count_if(low & known) > 0, rate(low)).alias("low_rate"),

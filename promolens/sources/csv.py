@@ -1,5 +1,6 @@
 """CSV readers and writers for the landed campaign exports and the report.
 
+Values are kept byte for byte: no spaces are trimmed on read or write.
 Files follow RFC 4180 quoting: a field holding the separator, a quote or a
 line break is quoted, and a quote inside it is doubled. An empty field is
 null, while a quoted empty field is empty text. Quoted fields may span lines,
@@ -25,7 +26,9 @@ def _reader(spark: SparkSession, sep: str, header: bool, multi_line: bool):
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", multi_line)
-            .option("nullValue", NULL_TOKEN))
+            .option("nullValue", NULL_TOKEN)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
 
 
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",",
@@ -107,4 +110,5 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
     (df.write.mode(mode)
      .option("header", header).option("sep", sep)
      .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

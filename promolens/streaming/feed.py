@@ -39,7 +39,8 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
     """
     reader = (spark.readStream.schema(FEED)
               .option("header", False).option("quote", '"').option("escape", '"')
-              .option("nullValue", NULL_TOKEN).option("pathGlobFilter", pattern))
+              .option("nullValue", NULL_TOKEN).option("pathGlobFilter", pattern)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.csv(landing).select(
@@ -86,10 +87,10 @@ def append_to_table(sdf: DataFrame, name: str, table_path: str, checkpoint: str,
 
 
 def ingest_feed(spark: SparkSession, landing: str, name: str, table_path: str, checkpoint: str,
-                files_per_trigger: int = 1) -> DataFrame:
+                files_per_trigger: int = 1, pattern: str = "*.csv") -> DataFrame:
     """Take in the feed's part files, one per micro-batch by default, into a
     named table; every row once, unchanged apart from the money rounding."""
-    append_to_table(feed_stream(spark, landing, files_per_trigger).select(*FEED_COLUMNS),
+    append_to_table(feed_stream(spark, landing, files_per_trigger, pattern).select(*FEED_COLUMNS),
                     name, table_path, checkpoint)
     spark.catalog.refreshTable(name)
     return spark.table(name)
