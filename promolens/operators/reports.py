@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from promolens.operators.transform import sort_key
 
-CONVERTED = F.col("conversion") == 1
+def converted():
+    """Rows with conversion = 1; a null outcome is not a conversion."""
+    return F.col("conversion") == 1
 
 
 def spend_by(df: DataFrame, dims: Iterable[str], measure: str = "spend") -> DataFrame:
@@ -41,7 +43,7 @@ def average_spend_per_conversion(df: DataFrame) -> DataFrame:
     The mean of ``decimal(10,0)`` is ``decimal(14,4)``, rounded half away
     from zero. Campaigns without a conversion are absent.
     """
-    return df.where(CONVERTED).groupBy("campaign").agg(F.avg("spend").alias("average_spend"))
+    return df.where(converted()).groupBy("campaign").agg(F.avg("spend").alias("average_spend"))
 
 
 def discount_slices(df: DataFrame, dims: Iterable[str] = ("customer_location", "newbie"),
@@ -59,11 +61,11 @@ def discount_slices(df: DataFrame, dims: Iterable[str] = ("customer_location", "
     known = F.col("conversion").isNotNull()
 
     def rate(side):
-        return F.try_divide(F.count_if(side & CONVERTED).cast("double"),
+        return F.try_divide(F.count_if(side & converted()).cast("double"),
                             F.count_if(side & known).cast("double"))
 
     def per_conversion(side):
-        return F.avg(F.when(side & CONVERTED, F.col("spend").cast("double")))
+        return F.avg(F.when(side & converted(), F.col("spend").cast("double")))
 
     out = df.groupBy(*dims).agg(
         F.when(F.count_if(low & known) > 0, rate(low)).alias("low_rate"),
@@ -82,8 +84,8 @@ def campaign_scorecard(df: DataFrame) -> DataFrame:
     return df.groupBy("campaign").agg(
         F.count("*").alias("row_count"),
         F.count("conversion").alias("labelled"),
-        F.count_if(CONVERTED).alias("conversions"),
-        F.try_divide(F.count_if(CONVERTED).cast("double"), F.count("conversion").cast("double"))
+        F.count_if(converted()).alias("conversions"),
+        F.try_divide(F.count_if(converted()).cast("double"), F.count("conversion").cast("double"))
         .alias("conversion_rate"),
         F.sum("spend").alias("total_spend"),
-        F.avg(F.when(CONVERTED, F.col("spend"))).alias("average_spend"))
+        F.avg(F.when(converted(), F.col("spend"))).alias("average_spend"))
