@@ -34,20 +34,19 @@ def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     exactly, only without salting.
     """
     min_sampled = max(1, int(hot_key_rows * sample_fraction))
-
-    def sampled(df: DataFrame, key: str, name: str) -> DataFrame:
-        keys = df.select(F.col(key).alias(_KEY)).where(F.col(_KEY).isNotNull())
-        if sample_fraction < 1.0:
-            keys = keys.sample(fraction=sample_fraction, seed=seed)
-        return (keys.groupBy(_KEY).agg(F.count("*").alias(name))
-                .where(F.col(name) >= min_sampled))
-
-    est_left = F.coalesce(F.col("_ls"), F.lit(0)) / F.lit(sample_fraction)
-    est_right = F.coalesce(F.col("_rs"), F.lit(0)) / F.lit(sample_fraction)
+    keys = (left.select(F.col(left_key).alias(_KEY), F.lit(1).alias("_ls"), F.lit(0).alias("_rs"))
+            .unionByName(right.select(F.col(right_key).alias(_KEY), F.lit(0).alias("_ls"),
+                                      F.lit(1).alias("_rs")))
+            .where(F.col(_KEY).isNotNull()))
+    if sample_fraction < 1.0:
+        keys = keys.sample(fraction=sample_fraction, seed=seed)
+    # One pre-aggregated shuffle of sampled keys, tagged by side.
+    counts = (keys.groupBy(_KEY).agg(F.sum("_ls").alias("_ls"), F.sum("_rs").alias("_rs"))
+              .where(F.greatest("_ls", "_rs") >= min_sampled))
+    est_left = F.col("_ls") / F.lit(sample_fraction)
+    est_right = F.col("_rs") / F.lit(sample_fraction)
     heaviest = F.greatest(est_left, est_right)
-    return (sampled(left, left_key, "_ls")
-            .join(sampled(right, right_key, "_rs"), _KEY, "full")
-            .orderBy(heaviest.desc())
+    return (counts.orderBy(heaviest.desc())
             .limit(max_hot_keys)
             .select(F.col(_KEY),
                     F.greatest(F.lit(1), F.least(F.ceil(heaviest / F.lit(hot_key_rows)),

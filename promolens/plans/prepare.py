@@ -99,8 +99,10 @@ def publish_campaigns(spark: SparkSession, web: DataFrame, app: DataFrame, resul
     """Run the preparation job: check, write and register the campaign table.
 
     Checks that the union keeps every web and app row and counts the
-    repeats it removes, then replaces the stored table at ``path`` (refusing
-    a location that is also an input) and binds ``name`` to it.
+    repeats it removes, then writes the table at ``path`` (replacing what is
+    there, and refusing a location that is also an input) and binds
+    ``name`` to it, replacing an earlier binding. Writing each run to a new
+    ``path`` makes the switch atomic for readers of ``name``.
     """
     from promolens.operators.quality import reconcile_counts
 

@@ -39,10 +39,14 @@ def campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, folder: str, name: str = CAMPAIGN_TABLE) -> prepare.Published:
-    """Run the preparation job into a table location kept per source folder."""
+    """Run the preparation job and bind ``name`` to the new table.
+
+    Each run writes a new version folder and then re-points the name, so the
+    name switches to a complete table at once and readers of the previous
+    version keep their files.
+    """
     s = _sources(spark, folder)
-    path = stable_dir(spark, "campaign-table", qualify(spark, folder))
-    return prepare.publish_campaigns(spark, s.web, s.app, s.results, path, name)
+    return prepare.publish_campaigns(spark, s.web, s.app, s.results, fresh_dir(spark, "campaign-table"), name)
 
 
 # Sources, sinks and the published table
@@ -224,11 +228,14 @@ def score_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the first forest on balanced training rows, save it under a path
-    named for its settings, and score the validation rows."""
+    named for its settings with its validation AUC beside it, and score the
+    validation rows."""
     train, validation = models.training_sets(campaigns(spark, folder))
     model = models.fit(train, models.FIRST)
-    models.save_model(model, models.model_path(fresh_dir(spark, "models"), models.FIRST))
-    return models.score(model, validation)
+    path = models.save_model(model, models.model_path(fresh_dir(spark, "models"), models.FIRST))
+    scored = models.score(model, validation)
+    models.write_metrics(spark, f"{path}-validation", models.FIRST, models.evaluate(scored))
+    return scored
 
 
 def tune_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
