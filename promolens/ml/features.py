@@ -107,18 +107,21 @@ def category_indexes(df: DataFrame, cols: Iterable[str] = MODEL_CATEGORIES) -> D
     """
     cols = list(cols)
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    # One aggregation over the table; both outputs below derive from it.
     counts = (as_text.unpivot([], cols, "column_name", "value")
               .groupBy("column_name", "value").agg(F.count("*").alias("row_count")))
     by_frequency = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc())
     coded = (counts.where(F.col("value").isNotNull())
              .withColumn("code", (F.row_number().over(by_frequency) - 1).cast("double")))
-    distinct = coded.groupBy("column_name").agg(F.count("*").alias("_labels"))
-    nulls = (as_text.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-             .unpivot([], cols, "column_name", "row_count"))
-    null_rows = nulls.join(distinct, "column_name", "left").select(
+    # Every column gets its null row, with 0 nulls when it has none.
+    zeros = df.sparkSession.createDataFrame([(c, None, 0) for c in cols],
+                                            "column_name string, value string, row_count bigint")
+    per_column = counts.unionByName(zeros).groupBy("column_name").agg(
+        F.count_if(F.col("value").isNotNull()).alias("_labels"),
+        F.sum(F.when(F.col("value").isNull(), F.col("row_count")).otherwise(0)).alias("row_count"))
+    null_rows = per_column.select(
         "column_name", F.lit(None).cast("string").alias("value"),
-        F.col("row_count").cast("long").alias("row_count"),
-        F.coalesce(F.col("_labels"), F.lit(0)).cast("double").alias("code"))
+        F.col("row_count").cast("long").alias("row_count"), F.col("_labels").cast("double").alias("code"))
     return coded.select("column_name", "value", "row_count", "code").unionByName(null_rows)
 
 

@@ -6,8 +6,8 @@ to one task. ``left_join`` estimates such keys from a sample and salts them:
 the rows of the heavy side are scattered over several salt values and the
 rows of the light side are copied to each, so a hot key is spread over
 several tasks. Other keys take salt 0. Everything runs as one join over one
-scan of each input; the sample only decides how a key is spread, never
-whether it matches.
+scan of each input; the sample (one extra pass over the key columns only)
+decides how a key is spread, never whether it matches.
 """
 
 from __future__ import annotations
@@ -65,17 +65,28 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     """
     right_cols = [c for c in right.columns if c != right_key]
     out_cols = list(left.columns) + right_cols
-    if hot_key_rows is None:
+
+    def plain() -> DataFrame:
         return left.join(right, left[left_key] == right[right_key], "left").select(
             *[left[c] for c in left.columns], *[right[c] for c in right_cols])
 
+    if hot_key_rows is None:
+        return plain()
+
     clash = (set(left.columns) & set(right.columns)) | ({_KEY, _SALT + "_l", _SALT + "_r"}
                                                          & (set(left.columns) | set(right.columns)))
     if clash:
         raise ValueError(f"left and right share column names: {sorted(clash)}")
 
-    hot = F.broadcast(hot_keys(left, right, left_key, right_key, hot_key_rows,
-                               sample_fraction, max_hot_keys, max_salts, seed))
+    # The hot-key table has at most ``max_hot_keys`` rows: it is gathered
+    # once, so both sides of the join use the same small table, and a join
+    # without hot keys is planned as a plain one.
+    found = hot_keys(left, right, left_key, right_key, hot_key_rows,
+                     sample_fraction, max_hot_keys, max_salts, seed).collect()
+    if not found:
+        return plain()
+    hot = F.broadcast(left.sparkSession.createDataFrame(
+        found, f"{_KEY} {dict(left.dtypes)[left_key]}, {_SALTS} int, {_SPLIT_LEFT} boolean"))
     is_hot = F.col(_KEY).isNotNull()
     split_left = is_hot & F.col(_SPLIT_LEFT)
     split_right = is_hot & ~F.col(_SPLIT_LEFT)

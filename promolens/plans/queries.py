@@ -1,8 +1,9 @@
 """Named queries over a folder of landed tables.
 
 Each function takes a session and the folder holding the landed Parquet
-tables and returns a DataFrame. Queries over "the campaign table" run the
-preparation plan from the landed tables, so their work grows with them.
+tables and returns a DataFrame. Queries over "the campaign table" read the
+table the preparation job publishes from the landed tables (publishing it
+first when needed), so their work grows with them.
 Queries that write (the published table, reports, models, run logs) put
 their folders under the session's shared checkpoint folder.
 """
@@ -21,8 +22,8 @@ from promolens.plans.report import report_csv_round_trip as report_round_trip
 from promolens.schemas import DETAILS, FEED, FEED_COLUMNS, RESULTS
 from promolens.functions.money import round_money
 from promolens.sources.landed import Sources
-from promolens.sources.paths import qualify
-from promolens.sources.tables import table_row_count
+from promolens.sources.paths import exists, file_fingerprint, qualify
+from promolens.sources.tables import read_table, table_row_count, write_table
 from promolens.workspace import fresh_dir, stable_dir
 
 CAMPAIGN_TABLE = "campaigns"
@@ -32,12 +33,39 @@ def _sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, folder)
 
 
-def campaigns(spark: SparkSession, folder: str) -> DataFrame:
+# Published campaign tables of this process: (application, input fingerprint) -> location.
+_published: dict[tuple[str, str], str] = {}
+
+
+def campaign_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned campaign table, as a lazy plan over the landed tables."""
     s = _sources(spark, folder)
     return prepare.prepare_campaigns(s.web, s.app, s.results)
 
 
+def campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """The published campaign table for the landed tables in ``folder``.
+
+    Reports read the published table, as the downstream jobs of the
+    preparation do. It is prepared and written once per session for a given
+    state of the input files (their paths, sizes and modification times);
+    when the inputs change, the next call publishes a new version.
+    """
+    s = _sources(spark, folder)
+    key = _input_key(spark, s)
+    path = _published.get(key)
+    if path is None or not exists(spark, f"{path}/_SUCCESS"):
+        path = fresh_dir(spark, "campaign-table")
+        write_table(prepare.prepare_campaigns(s.web, s.app, s.results), path)
+        _published[key] = path
+    return read_table(spark, path)
+
+
+def _input_key(spark: SparkSession, s: Sources) -> tuple[str, str]:
+    inputs = [f for df in (s.web, s.app, s.results) for f in df.inputFiles()]
+    return spark.sparkContext.applicationId, file_fingerprint(spark, inputs)
+
+
 def publish(spark: SparkSession, folder: str, name: str = CAMPAIGN_TABLE) -> prepare.Published:
     """Run the preparation job and bind ``name`` to the new table.
 
@@ -46,7 +74,9 @@ def publish(spark: SparkSession, folder: str, name: str = CAMPAIGN_TABLE) -> pre
     version keep their files.
     """
     s = _sources(spark, folder)
-    return prepare.publish_campaigns(spark, s.web, s.app, s.results, fresh_dir(spark, "campaign-table"), name)
+    published = prepare.publish_campaigns(spark, s.web, s.app, s.results, fresh_dir(spark, "campaign-table"), name)
+    _published[_input_key(spark, s)] = published.path
+    return published
 
 
 # Sources, sinks and the published table
@@ -214,11 +244,11 @@ def category_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return features.feature_vectors(features.model_rows(campaigns(spark, folder)).checkpoint())
+    return features.feature_vectors(features.model_rows(campaigns(spark, folder)))
 
 
 def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.scaled_features(features.model_rows(campaigns(spark, folder)).checkpoint())
+    return features.scaled_features(features.model_rows(campaigns(spark, folder)))
 
 
 def score_auc(spark: SparkSession, folder: str) -> DataFrame:

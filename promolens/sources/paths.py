@@ -26,3 +26,24 @@ def is_inside(path: str, folder: str) -> bool:
     """True when ``path`` is ``folder`` or lies below it."""
     p, f = _normal(path), _normal(folder)
     return p == f or p.startswith(f + "/")
+
+
+def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files' locations, sizes and modification times, to
+    tell whether inputs changed since a table was derived from them."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        status = hadoop_path.getFileSystem(conf).getFileStatus(hadoop_path)
+        digest.update(f"{path}\t{status.getLen()}\t{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
