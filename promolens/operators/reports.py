@@ -81,11 +81,18 @@ def discount_slices(df: DataFrame, dims: Iterable[str] = ("customer_location", "
 def campaign_scorecard(df: DataFrame) -> DataFrame:
     """One line per discount amount: rows, known outcomes, conversions,
     conversion rate, total spend and average spend per conversion."""
-    return df.groupBy("campaign").agg(
+    return scorecard(df, ["campaign"])
+
+
+def scorecard(df: DataFrame, dims: Iterable[str], *extra) -> DataFrame:
+    """The scorecard columns per group of ``dims``, plus any ``extra``
+    aggregate columns."""
+    return df.groupBy(*dims).agg(
         F.count("*").alias("row_count"),
         F.count("conversion").alias("labelled"),
         F.count_if(converted()).alias("conversions"),
         F.try_divide(F.count_if(converted()).cast("double"), F.count("conversion").cast("double"))
         .alias("conversion_rate"),
         F.sum("spend").alias("total_spend"),
-        F.avg(F.when(converted(), F.col("spend"))).alias("average_spend"))
+        F.avg(F.when(converted(), F.col("spend"))).alias("average_spend"),
+        *extra)

@@ -210,6 +210,19 @@ def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.campaign_scorecard(campaigns(spark, folder))
 
 
+def conversion_by_spend_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard per previous-spend quintile (approximate splits, rank
+    error 0.001, as the model buckets spend), with each bucket's spend range;
+    which earlier spenders does the campaign move?"""
+    rows = features.labelled(campaigns(spark, folder))
+    splits = features.approximate_splits(rows, "previous_spend")
+    binned = rows.withColumn("bucket", features.bucket_of("previous_spend", splits))
+    return reports.scorecard(binned, ["bucket"],
+                             F.min("previous_spend").alias("lowest_previous_spend"),
+                             F.max("previous_spend").alias("highest_previous_spend")
+                             ).orderBy(F.col("bucket").asc_nulls_first())
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered feed file: landing time, rows, conversions, late and resent."""
     return feed_files.feed_file_summary(_sources(spark, folder).feed)
