@@ -21,7 +21,7 @@ from promolens.plans.report import campaign_report_job as report_job
 from promolens.plans.report import report_csv_round_trip as report_round_trip
 from promolens.schemas import DETAILS, FEED, FEED_COLUMNS, RESULTS
 from promolens.functions.money import round_money
-from promolens.sources.landed import Sources
+from promolens.sources.landed import DETAILS_APP, DETAILS_WEB, RESULTS as RESULTS_TABLE, Sources, landed_path
 from promolens.sources.paths import exists, file_fingerprint, qualify
 from promolens.sources.tables import read_table, table_row_count, write_table
 from promolens.workspace import fresh_dir, stable_dir
@@ -62,8 +62,8 @@ def campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _input_key(spark: SparkSession, s: Sources) -> tuple[str, str]:
-    inputs = [f for df in (s.web, s.app, s.results) for f in df.inputFiles()]
-    return spark.sparkContext.applicationId, file_fingerprint(spark, inputs)
+    roots = [landed_path(s.folder, name) for name in (DETAILS_WEB, DETAILS_APP, RESULTS_TABLE)]
+    return spark.sparkContext.applicationId, file_fingerprint(spark, roots)
 
 
 def publish(spark: SparkSession, folder: str, name: str = CAMPAIGN_TABLE) -> prepare.Published:

@@ -13,9 +13,14 @@ FEED = "campaign_feed"
 RUNS = "experiment_runs"
 
 
+def landed_path(folder: str, name: str) -> str:
+    """Where a landed table is stored: ``<folder>/<name>.parquet``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def landed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Scan ``<folder>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(landed_path(folder, name))
 
 
 @dataclass(frozen=True)

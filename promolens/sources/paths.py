@@ -28,18 +28,25 @@ def is_inside(path: str, folder: str) -> bool:
     return p == f or p.startswith(f + "/")
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files' locations, sizes and modification times, to
-    tell whether inputs changed since a table was derived from them."""
+def file_fingerprint(spark: SparkSession, roots: list[str]) -> str:
+    """A digest of every file under ``roots``: location, size and
+    modification time, to tell whether inputs changed since a table was
+    derived from them. Each root is listed recursively in bulk, as Spark
+    lists a table before planning a scan of it."""
     import hashlib
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for root in roots:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
+        listing = hadoop_path.getFileSystem(conf).listFiles(hadoop_path, True)
+        while listing.hasNext():
+            status = listing.next()
+            entries.append(f"{status.getPath().toString()}\t{status.getLen()}\t{status.getModificationTime()}")
     digest = hashlib.sha256()
-    for path in sorted(paths):
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        status = hadoop_path.getFileSystem(conf).getFileStatus(hadoop_path)
-        digest.update(f"{path}\t{status.getLen()}\t{status.getModificationTime()}\n".encode())
+    for entry in sorted(entries):
+        digest.update(entry.encode() + b"\n")
     return digest.hexdigest()
 
 

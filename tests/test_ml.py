@@ -72,3 +72,20 @@ def test_forest_learns_and_reloads(spark, rows, scratch):
     assert "numTrees=25" in path
     again = models.score(models.load_model(path), validation).select("probability").collect()
     assert again == scored.select("probability").collect()
+
+
+def test_saved_model_scores_the_feed(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    from promolens.functions.money import round_money
+    from promolens.operators.ranking import exact_auc
+    from promolens.sources.landed import Sources
+
+    scored = queries.score_feed_with_saved_model(spark, folder)
+    feed = Sources(spark, folder).feed.where(F.col("previous_spend").isNotNull())
+    assert scored.count() == feed.count()
+    assert scored.where("prediction = 1 AND probability <= 0.5").count() == 0
+    train, _ = models.training_sets(queries.campaigns(spark, folder))
+    model = models.fit(train, models.FIRST)
+    rows = feed.withColumns({"previous_spend": round_money("previous_spend"), "spend": round_money("spend")})
+    quality = exact_auc(models.score(model, rows, ["conversion"]), "conversion", "probability").first()
+    assert quality.auc >= 0.70
