@@ -164,12 +164,22 @@ def campaign_report(sdf: DataFrame, output: str, checkpoint: str) -> DataFrame:
         output, checkpoint)
 
 
+def stream_from_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stream-fed table as a stream: the rows already there, then new ones."""
+    return spark.readStream.table(name)
+
+
+def table_snapshot(spark: SparkSession, name: str) -> DataFrame:
+    """A batch read of the rows committed to a stream-fed table so far."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def table_readback(spark: SparkSession, name: str, output: str, checkpoint: str) -> DataFrame:
     """Count a stream-fed table's rows as a stream (existing rows, then new
     ones, until caught up) and as a batch snapshot after a catalog refresh.
     One row: ``streamed_rows`` and ``snapshot_rows``."""
-    streamed = running_aggregate(spark.readStream.table(name), [],
+    streamed = running_aggregate(stream_from_table(spark, name), [],
                                  [F.count("*").alias("streamed_rows")], output, checkpoint)
-    spark.catalog.refreshTable(name)
-    snapshot = spark.table(name).select(F.count("*")).scalar()
+    snapshot = table_snapshot(spark, name).select(F.count("*")).scalar()
     return streamed.select("streamed_rows", snapshot.alias("snapshot_rows"))
