@@ -62,6 +62,16 @@ def prepare_campaigns(web: DataFrame, app: DataFrame, results: DataFrame, **join
     return finish(distinct_rows(web, app, results, **join_options))
 
 
+def store(table: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write the campaign table, replacing what is at ``path``.
+
+    Rows are sorted within each output file by outcome and discount (a local
+    sort, no shuffle), so the file statistics let a scan for converted rows
+    skip the rest.
+    """
+    write_table(table.sortWithinPartitions("conversion", "campaign"), path, fmt=fmt)
+
+
 @dataclass(frozen=True)
 class Published:
     """What the publishing job wrote and checked."""
@@ -113,7 +123,7 @@ def publish_campaigns(spark: SparkSession, web: DataFrame, app: DataFrame, resul
     joined = join_row_count(union_sources([web_c, app_c]), results).first()["joined_rows"]
 
     table = prepare_campaigns(web, app, results, **join_options)
-    write_table(table, path, fmt=fmt)
+    store(table, path, fmt=fmt)
     register_table(spark, name, path, fmt=fmt)
     published = spark.table(name)
     distinct = published.count()

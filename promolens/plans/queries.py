@@ -23,7 +23,7 @@ from promolens.schemas import DETAILS, FEED, FEED_COLUMNS, RESULTS
 from promolens.functions.money import round_money
 from promolens.sources.landed import DETAILS_APP, DETAILS_WEB, RESULTS as RESULTS_TABLE, Sources, landed_path
 from promolens.sources.paths import exists, file_fingerprint, qualify
-from promolens.sources.tables import read_table, table_row_count, write_table
+from promolens.sources.tables import read_table, table_row_count
 from promolens.workspace import fresh_dir, stable_dir
 
 CAMPAIGN_TABLE = "campaigns"
@@ -56,7 +56,7 @@ def campaigns(spark: SparkSession, folder: str) -> DataFrame:
     path = _published.get(key)
     if path is None or not exists(spark, f"{path}/_SUCCESS"):
         path = fresh_dir(spark, "campaign-table")
-        write_table(prepare.prepare_campaigns(s.web, s.app, s.results), path)
+        prepare.store(prepare.prepare_campaigns(s.web, s.app, s.results), path)
         _published[key] = path
     return read_table(spark, path)
 

@@ -72,18 +72,26 @@ def stop_streams(spark: SparkSession, queries: list[StreamingQuery] | None = Non
     return len(targets)
 
 
+def start_append(sdf: DataFrame, name: str, table_path: str, checkpoint: str,
+                 fmt: str = "parquet", **trigger) -> StreamingQuery:
+    """Start appending the stream's rows to a named table and return the
+    running query. ``trigger`` takes ``DataStreamWriter.trigger`` arguments,
+    such as ``processingTime="1 minute"`` for a continuously running job."""
+    return (sdf.writeStream.format(fmt).outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", table_path)
+            .trigger(**(trigger or {"availableNow": True})).toTable(name))
+
+
 def append_to_table(sdf: DataFrame, name: str, table_path: str, checkpoint: str,
                     fmt: str = "parquet", timeout: int = DEFAULT_TIMEOUT) -> None:
-    """Append the stream's rows to a named table, resuming from ``checkpoint``.
+    """Append everything that has landed to a named table, then stop;
+    resumes from ``checkpoint``.
 
     The checkpoint is kept apart from the table's data. The file sink commits
     each micro-batch exactly once, so a restart neither loses nor repeats
     rows.
     """
-    query = (sdf.writeStream.format(fmt).outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", table_path)
-             .trigger(availableNow=True).toTable(name))
-    drain(query, timeout)
+    drain(start_append(sdf, name, table_path, checkpoint, fmt, availableNow=True), timeout)
 
 
 def ingest_feed(spark: SparkSession, landing: str, name: str, table_path: str, checkpoint: str,

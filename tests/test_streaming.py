@@ -77,3 +77,20 @@ def test_clean_feed_drops_rows_seen_earlier(spark, scratch):
     rows = run()
     assert len(rows) == 2
     assert all(r.customer_location != "Suburbs" for r in rows)
+
+
+def test_continuous_trigger_picks_up_new_files(spark, scratch):
+    landing = scratch / "landing"
+    landing.mkdir()
+    _land(landing, "part-1.csv", LINES_A, 1_700_000_000)
+    name = f"live_{uuid.uuid4().hex[:8]}"
+    query = feed.start_append(feed.feed_stream(spark, str(landing)), name, str(scratch / "table"),
+                              str(scratch / "checkpoint"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        _land(landing, "part-2.csv", LINES_B, 1_700_000_100)
+        query.processAllAvailable()
+    finally:
+        feed.stop_streams(spark, [query])
+    assert feed.table_snapshot(spark, name).count() == 5
+    assert not query.isActive
