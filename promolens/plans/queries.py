@@ -281,6 +281,13 @@ def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
+def model_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the first forest and compare its predicted probability with the
+    observed conversion rate per probability decile of the validation rows."""
+    train, validation = models.training_sets(campaigns(spark, folder))
+    return models.calibration(models.score(models.fit(train, models.FIRST), validation))
+
+
 def tune_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     train, validation = models.training_sets(campaigns(spark, folder))
     return models.tune(spark, train, validation, [models.FIRST, models.TUNED])

@@ -89,3 +89,29 @@ def test_saved_model_scores_the_feed(spark, data_dir):
     rows = feed.withColumns({"previous_spend": round_money("previous_spend"), "spend": round_money("spend")})
     quality = exact_auc(models.score(model, rows, ["conversion"]), "conversion", "probability").first()
     assert quality.auc >= 0.70
+
+
+def test_calibration_buckets_by_rank(spark):
+    import math
+    import random
+
+    rng = random.Random(7)
+    rows = [(rng.choice([0, 1, None]), rng.choice([0.1, 0.2, 0.2, 0.35, 0.5, 0.7, 0.9]) + rng.choice([0, 0.01]))
+            for _ in range(300)]
+    scored = spark.createDataFrame(rows, "conversion int, probability double")
+    got = {r.bucket: r for r in models.calibration(scored, buckets=4).collect()}
+    n = len(rows)
+    expected = {}
+    for y, p in rows:
+        below = sum(1 for _, q in rows if q < p)
+        b = min(3, math.floor(4 * below / n))
+        e = expected.setdefault(b, [0, 0.0, 0, 0])
+        e[0] += 1
+        e[1] += p
+        e[2] += y is not None
+        e[3] += y == 1
+    assert set(got) == set(expected)
+    for b, (count, total, known, pos) in expected.items():
+        assert got[b].rows == count
+        assert abs(got[b].mean_probability - total / count) < 1e-12
+        assert got[b].conversion_rate == (pos / known if known else None)
