@@ -62,3 +62,13 @@ def test_exact_auc_single_class(spark):
     df = spark.createDataFrame([(1, 0.3), (1, 0.9)], "y int, s double")
     got = exact_auc(df, "y", "s").first()
     assert got.auc is None and got.positives == 2 and got.negatives == 0
+
+
+def test_hard_auc_equals_ranked_auc_of_a_binary_score(spark):
+    from promolens.ml.models import hard_auc
+
+    rng = random.Random(13)
+    rows = [(rng.choice([0, 1, None]), rng.choice([0, 1])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "conversion int, prediction int")
+    ranked = exact_auc(df, "conversion", "prediction").first().auc
+    assert abs(hard_auc(df).first().auc_hard - ranked) < 1e-12
