@@ -28,18 +28,21 @@ DEFAULT_TIMEOUT = 900
 
 
 def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
-                pattern: str = "*.csv") -> DataFrame:
+                pattern: str = "*.csv", max_file_age: str = "3650d") -> DataFrame:
     """The landing folder as a stream of campaign rows, with a declared schema.
 
     No inference pass runs. Money is declared ``decimal(10,0)``, so the reader
     rounds it to whole units, halves away from zero. ``source_file`` and
     ``landed_at`` come from each file's name and modification time. With
     ``files_per_trigger``, each micro-batch takes that many files, oldest
-    first.
+    first. The file source forgets files older than ``max_file_age`` behind
+    the newest one it has seen; the long default keeps a late file that
+    arrives with an old modification time from being skipped.
     """
     reader = (spark.readStream.schema(FEED)
               .option("header", False).option("quote", '"').option("escape", '"')
               .option("nullValue", NULL_TOKEN).option("pathGlobFilter", pattern)
+              .option("maxFileAge", max_file_age)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -94,3 +94,14 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch):
         feed.stop_streams(spark, [query])
     assert feed.table_snapshot(spark, name).count() == 5
     assert not query.isActive
+
+
+def test_late_file_with_old_timestamp_is_taken_in(spark, scratch):
+    landing = scratch / "landing"
+    landing.mkdir()
+    _land(landing, "part-2.csv", LINES_B, 1_700_000_000)
+    name = f"late_{uuid.uuid4().hex[:8]}"
+    args = (spark, str(landing), name, str(scratch / "table"), str(scratch / "checkpoint"))
+    assert feed.ingest_feed(*args).count() == 2
+    _land(landing, "part-1.csv", LINES_A, 1_700_000_000 - 30 * 86_400)
+    assert feed.ingest_feed(*args).count() == 5
