@@ -115,3 +115,28 @@ def test_calibration_buckets_by_rank(spark):
         assert got[b].rows == count
         assert abs(got[b].mean_probability - total / count) < 1e-12
         assert got[b].conversion_rate == (pos / known if known else None)
+
+
+def test_stages_are_fitted_on_training_rows_only(spark):
+    import random
+    from decimal import Decimal
+
+    from promolens.schemas import CAMPAIGN
+
+    rng = random.Random(21)
+
+    def row(i, location, conversion):
+        return (i, "1 month", Decimal(rng.randint(1, 500)), i % 2, (i // 2) % 2, location, i % 3 % 2,
+                "Web" if i % 4 else "App", 5 * (1 + i % 5), conversion, Decimal(0))
+
+    train = spark.createDataFrame([row(i, rng.choice(["Urban", "Rural"]), i % 2) for i in range(200)], CAMPAIGN)
+    validation = spark.createDataFrame([row(1000 + i, "Moon base", i % 2) for i in range(20)], CAMPAIGN)
+    model = models.fit(train, models.FIRST)
+    indexer = [s for s in model.stages if type(s).__name__ == "StringIndexerModel"][0]
+    location_labels = indexer.labelsArray[features.FEATURE_CATEGORIES.index("customer_location")]
+    assert sorted(location_labels) == ["Rural", "Urban"]
+    splits = [s for s in model.stages if type(s).__name__ == "Bucketizer"][0].getSplits()
+    expected = features.approximate_splits(train, "previous_spend")
+    assert sorted(set(splits[1:-1])) == expected
+    scored = models.score(model, validation).collect()
+    assert len(scored) == 20 and all(0.0 <= r.probability <= 1.0 for r in scored)
