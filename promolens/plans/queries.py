@@ -33,8 +33,8 @@ def _sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, folder)
 
 
-# Published campaign tables of this process: (application, input fingerprint) -> location.
-_published: dict[tuple[str, str], str] = {}
+# Stored de-duplicated stages of this process: (application, input fingerprint) -> location.
+_stages: dict[tuple[str, str], str] = {}
 
 
 def campaign_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,24 +43,33 @@ def campaign_plan(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.prepare_campaigns(s.web, s.app, s.results)
 
 
-def campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    """The published campaign table for the landed tables in ``folder``.
+def distinct_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The joined, rounded and de-duplicated rows (twelve columns, before the
+    recode and the drop), stored once per session for a given state of the
+    input files (paths, sizes, modification times).
 
-    Reports read the published table, as the downstream jobs of the
-    preparation do. It is prepared and written once per session for a given
-    state of the input files (their paths, sizes and modification times);
-    when the inputs change, the next call publishes a new version.
+    This is the expensive part of the preparation (the join and the
+    de-duplication); the campaign table and the quality checks of the
+    de-duplicated rows all read it. When the inputs change, the next call
+    stores a new version.
     """
     s = _sources(spark, folder)
     key = _input_key(spark, s)
-    path = _published.get(key)
+    path = _stages.get(key)
     if path is None or not exists(spark, f"{path}/_SUCCESS"):
-        path = fresh_dir(spark, "campaign-table")
-        prepare.store(prepare.prepare_campaigns(s.web, s.app, s.results), path)
-        _published[key] = path
+        path = fresh_dir(spark, "campaign-stage")
+        prepare.store(prepare.distinct_rows(s.web, s.app, s.results), path)
+        _stages[key] = path
     return read_table(spark, path)
 
 
+def campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaign table for the landed tables in ``folder``: the stored
+    de-duplicated stage with the location recoded and ``dm_campaign``
+    dropped (a projection, so scans still prune columns and push filters)."""
+    return prepare.finish(distinct_stage(spark, folder))
+
+
 def _input_key(spark: SparkSession, s: Sources) -> tuple[str, str]:
     roots = [landed_path(s.folder, name) for name in (DETAILS_WEB, DETAILS_APP, RESULTS_TABLE)]
     return spark.sparkContext.applicationId, file_fingerprint(spark, roots)
@@ -74,9 +83,7 @@ def publish(spark: SparkSession, folder: str, name: str = CAMPAIGN_TABLE) -> pre
     version keep their files.
     """
     s = _sources(spark, folder)
-    published = prepare.publish_campaigns(spark, s.web, s.app, s.results, fresh_dir(spark, "campaign-table"), name)
-    _published[_input_key(spark, s)] = published.path
-    return published
+    return prepare.publish_campaigns(spark, s.web, s.app, s.results, fresh_dir(spark, "campaign-table"), name)
 
 
 # Sources, sinks and the published table
@@ -124,20 +131,26 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
         "campaign_details_app": s.app,
         "campaign_results": s.results,
         "campaign_feed": s.feed,
-        "campaigns_distinct": prepare.distinct_rows(s.web, s.app, s.results),
+        "campaigns_distinct": distinct_stage(spark, folder),
     })
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-row repeats per landed table and in the joined rows before de-duplication."""
+    """Whole-row repeats per landed table and in the joined rows before
+    de-duplication. The joined rows are counted per key, and their distinct
+    rows are the stored de-duplicated stage, so the join is not run again."""
     s = _sources(spark, folder)
-    return quality.duplicate_count({
+    landed = quality.duplicate_count({
         "campaign_details_web": (s.web, None),
         "campaign_details_app": (s.app, None),
         "campaign_results": (s.results, None),
         "campaign_feed": (s.feed, FEED_COLUMNS),
-        "campaigns_joined": (prepare.joined_rows(s.web, s.app, s.results), None),
     })
+    distinct = distinct_stage(spark, folder).select(F.count("*")).scalar()
+    joined = prepare.join_row_count(prepare.combined_details(s.web, s.app), s.results).select(
+        F.lit("campaigns_joined").alias("table_name"), F.col("joined_rows").alias("total_rows"),
+        distinct.alias("distinct_rows"), (F.col("joined_rows") - distinct).alias("repeated_rows"))
+    return landed.unionByName(joined)
 
 
 def union_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
