@@ -109,8 +109,8 @@ def join_coverage(details: DataFrame, results: DataFrame, details_key: str = "cu
     """
     d = _key_counts(details, details_key, "_d")
     r = _key_counts(results, results_key, "_r")
-    # A null key matches nothing, on either side.
-    both = d.join(r, d["_k"].eqNullSafe(r["_k"]) & d["_k"].isNotNull(), "full")
+    # One row per key on each side; a null key matches nothing.
+    both = d.join(r, d["_k"] == r["_k"], "full")
     dn, rn = F.coalesce(F.col("_d"), F.lit(0)), F.coalesce(F.col("_r"), F.lit(0))
     matched = (dn > 0) & (rn > 0)
     zero = F.lit(0).cast("long")
