@@ -114,6 +114,9 @@ def clean_feed(sdf: DataFrame) -> DataFrame:
 
     The seen rows live in the query's state store; there is no event time to
     expire them by, so the state grows with the distinct rows of the feed.
+    The de-duplication shuffles each micro-batch by all eleven columns, so
+    copies of one row within a micro-batch meet in one task; reading the
+    landing folder with ``files_per_trigger`` bounds that by the batch size.
     """
     return recode_values(sdf.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS),
                          "customer_location", LOCATION_RECODE)
