@@ -72,3 +72,23 @@ def test_hard_auc_equals_ranked_auc_of_a_binary_score(spark):
     df = spark.createDataFrame(rows, "conversion int, prediction int")
     ranked = exact_auc(df, "conversion", "prediction").first().auc
     assert abs(hard_auc(df).first().auc_hard - ranked) < 1e-12
+
+
+def test_exact_auc_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    pairs = st.lists(st.tuples(st.sampled_from([0, 1, None]), st.one_of(st.none(), st.integers(0, 6))),
+                     min_size=1, max_size=40)
+
+    @settings(max_examples=12, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "y int, s int")
+        got = exact_auc(df, "y", "s").first()
+        expected = _brute_auc(rows)
+        assert (got.auc is None) == (expected is None)
+        if expected is not None:
+            assert abs(got.auc - expected) < 1e-12
+        assert got.positives == sum(1 for y, s in rows if y == 1 and s is not None)
+
+    check()
