@@ -12,8 +12,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     MinMaxScaler, OneHotEncoder, QuantileDiscretizer, SQLTransformer, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from promolens.operators.ranking import exclusive_scan
 from promolens.schemas import MODEL_CATEGORIES
 
 SPLIT_SEED = 2019
@@ -101,18 +102,24 @@ def category_indexes(df: DataFrame, cols: Iterable[str] = MODEL_CATEGORIES) -> D
     Per column and distinct non-null value: ``row_count`` and ``code`` (from
     0.0, most frequent first, ties by value in code-point order). Per
     column, one more row with a null value: the null count and the code that
-    null and unseen values share, the number of distinct values. The code
-    window holds the distinct values of one column, a handful for a
-    categorical column.
+    null and unseen values share, the number of distinct values. Codes come
+    from a parallel prefix scan over the distinct values in (column, count
+    descending, value) order, less the position of the column's first value,
+    so no task holds all the values of a column.
     """
     cols = list(cols)
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
     # One aggregation over the table; both outputs below derive from it.
     counts = (as_text.unpivot([], cols, "column_name", "value")
               .groupBy("column_name", "value").agg(F.count("*").alias("row_count")))
-    by_frequency = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc())
-    coded = (counts.where(F.col("value").isNotNull())
-             .withColumn("code", (F.row_number().over(by_frequency) - 1).cast("double")))
+    ranked = exclusive_scan(
+        counts.where(F.col("value").isNotNull()).withColumn("_one", F.lit(1)),
+        [F.col("column_name").asc(), F.col("row_count").desc(), F.col("value").asc()],
+        {"_before": ("sum", "_one")})
+    # One row per column: where its values start in the scan order.
+    starts = ranked.groupBy("column_name").agg(F.min("_before").alias("_start"))
+    coded = (ranked.join(F.broadcast(starts), "column_name")
+             .withColumn("code", (F.col("_before") - F.col("_start")).cast("double")))
     # Every column gets its null row, with 0 nulls when it has none.
     zeros = df.sparkSession.createDataFrame([(c, None, 0) for c in cols],
                                             "column_name string, value string, row_count bigint")
