@@ -42,3 +42,33 @@ def test_heavy_key_is_spread_over_salts(spark):
     assert out.count() == 201
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1 if i % 3 == 0 else i, i) for i in range(3000)]
+    left = spark.createDataFrame(rows, "customer bigint, n int").repartition(8)
+    right = spark.createDataFrame([(k, 1, 2.0) for k in range(0, 3000, 7)] + [(1, 0, 0.0)],
+                                  "customer_id bigint, conversion int, spend double")
+    # Compare shuffle joins, as at scale: no automatic broadcast, no merging
+    # of small shuffle partitions.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        def tasks_for_hot_key(**options):
+            out = left_join(left, right, "customer", "customer_id", **options)
+            tagged = out.withColumn("task", F.spark_partition_id()).where("customer = 1")
+            return tagged.select("task").distinct().count(), tagged.count()
+
+        plain_tasks, plain_rows = tasks_for_hot_key(hot_key_rows=None)
+        salted_tasks, salted_rows = tasks_for_hot_key(hot_key_rows=50, sample_fraction=1.0)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert plain_rows == salted_rows == sum(1 for k, _ in rows if k == 1)
+    assert plain_tasks == 1
+    assert salted_tasks >= 3
