@@ -105,3 +105,21 @@ def test_late_file_with_old_timestamp_is_taken_in(spark, scratch):
     assert feed.ingest_feed(*args).count() == 2
     _land(landing, "part-1.csv", LINES_A, 1_700_000_000 - 30 * 86_400)
     assert feed.ingest_feed(*args).count() == 5
+
+
+def test_one_file_per_micro_batch_in_landing_order(spark, scratch):
+    landing = scratch / "landing"
+    landing.mkdir()
+    # Names sort against landing order on purpose: part-c landed first.
+    _land(landing, "part-c.csv", LINES_A[:1], 1_700_000_000)
+    _land(landing, "part-a.csv", LINES_A, 1_700_000_100)
+    _land(landing, "part-b.csv", LINES_B, 1_700_000_200)
+    name = f"order_{uuid.uuid4().hex[:8]}"
+    query = feed.start_append(feed.feed_stream(spark, str(landing), files_per_trigger=1).select(
+        "customer", "source_file"), name, str(scratch / "table"), str(scratch / "checkpoint"),
+        availableNow=True)
+    feed.drain(query)
+    sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
+    assert sizes == [1, 3, 2]
+    files = {r.source_file for r in feed.table_snapshot(spark, name).collect()}
+    assert files == {"part-a.csv", "part-b.csv", "part-c.csv"}
