@@ -6,9 +6,10 @@ structs, as the experiment log exports them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from promolens.functions.keyvalue import kv_int, kv_lookup
+from promolens.operators.ranking import exclusive_scan
 
 DEFAULT_EXPERIMENT = "/Shared/marketing/conversion"
 FINISHED = "FINISHED"
@@ -29,15 +30,18 @@ def rank_model_runs(runs: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> Da
     """An experiment's finished runs that logged an AUC, best first.
 
     ``auc_rank`` is 1 plus the number of those runs with a strictly larger
-    AUC, so ties share a rank. Ordered by AUC, then by ``logged_at``, both
-    descending. The rank window holds one row per run of one experiment.
+    AUC, so ties share a rank: runs are counted per distinct AUC and the
+    counts of larger AUCs summed by a parallel prefix scan. Ordered by AUC,
+    then by ``logged_at``, both descending.
     """
     scored = (run_settings(runs)
               .where((F.col("experiment") == F.lit(experiment))
                      & (F.col("status") == F.lit(FINISHED)) & F.col("auc").isNotNull()))
-    by_auc = Window.partitionBy("experiment").orderBy(F.col("auc").desc())
-    return (scored.select("run_id", "logged_at", "num_trees", "max_depth", "max_bins", "auc",
-                          F.rank().over(by_auc).cast("int").alias("auc_rank"))
+    per_auc = scored.groupBy("auc").agg(F.count("*").alias("_n"))
+    ranks = exclusive_scan(per_auc, [F.col("auc").desc()], {"_larger": ("sum", "_n")}).select(
+        "auc", (F.col("_larger") + 1).cast("int").alias("auc_rank"))
+    return (scored.join(ranks, "auc")
+            .select("run_id", "logged_at", "num_trees", "max_depth", "max_bins", "auc", "auc_rank")
             .orderBy(F.col("auc").desc(), F.col("logged_at").desc()))
 
 
