@@ -286,7 +286,7 @@ def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the first forest on balanced training rows, save it under a path
     named for its settings with its validation AUC beside it, and score the
     validation rows."""
-    train, validation = models.training_sets(campaigns(spark, folder))
+    train, validation = models.training_sets(campaigns(spark, folder), materialize=False)
     model = models.fit(train, models.FIRST)
     path = models.save_model(model, models.model_path(fresh_dir(spark, "models"), models.FIRST))
     scored = models.score(model, validation)
@@ -297,17 +297,17 @@ def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the first forest and compare its predicted probability with the
     observed conversion rate per probability decile of the validation rows."""
-    train, validation = models.training_sets(campaigns(spark, folder))
+    train, validation = models.training_sets(campaigns(spark, folder), materialize=False)
     return models.calibration(models.score(models.fit(train, models.FIRST), validation))
 
 
 def tune_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
-    train, validation = models.training_sets(campaigns(spark, folder))
+    train, validation = models.training_sets(campaigns(spark, folder), materialize=False)
     return models.tune(spark, train, validation, [models.FIRST, models.TUNED])
 
 
 def log_model_run(spark: SparkSession, folder: str) -> DataFrame:
-    train, validation = models.training_sets(campaigns(spark, folder))
+    train, validation = models.training_sets(campaigns(spark, folder), materialize=False)
     root = stable_dir(spark, "runs", qualify(spark, folder))
     return models.log_run(spark, f"{root}/run_table", f"{root}/models", train, validation,
                           models.TUNED)
@@ -315,7 +315,7 @@ def log_model_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_feed_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the first forest, save it, load it back and score the live feed."""
-    train, _ = models.training_sets(campaigns(spark, folder))
+    train, _ = models.training_sets(campaigns(spark, folder), materialize=False)
     path = models.save_model(models.fit(train, models.FIRST),
                              models.model_path(fresh_dir(spark, "models"), models.FIRST))
     loaded = models.load_model(path)

@@ -140,3 +140,10 @@ def test_stages_are_fitted_on_training_rows_only(spark):
     assert sorted(set(splits[1:-1])) == expected
     scored = models.score(model, validation).collect()
     assert len(scored) == 20 and all(0.0 <= r.probability <= 1.0 for r in scored)
+
+
+def test_random_split_over_a_stored_table_repeats(spark, data_dir):
+    table = queries.campaigns(spark, str(data_dir / "sf0.001"))
+    first = features.random_split(table).select("customer", "previous_spend", "side").collect()
+    second = features.random_split(table).select("customer", "previous_spend", "side").collect()
+    assert first == second
