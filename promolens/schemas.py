@@ -1,8 +1,7 @@
 """Declared schemas of the campaign data.
 
 Money arrives as double with cents and is stored as ``decimal(10,0)``: whole
-currency units, rounded half away from zero, as the original preparation job
-does with a bare ``decimal`` cast.
+currency units, rounded half away from zero.
 """
 
 from __future__ import annotations

@@ -103,7 +103,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
     """Write ``df`` as a folder of CSV part files.
 
     The default mode refuses to write into an existing folder, and the default
-    has no header line, as the original report job writes it. Pass
+    has no header line. Pass
     ``mode="overwrite"`` to replace the folder and ``header=True`` for a file
     that reads back with names.
     """
