@@ -18,11 +18,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from promolens.operators.transform import recode_values
 from promolens.plans.prepare import LOCATION_RECODE
 from promolens.schemas import FEED, FEED_COLUMNS
 from promolens.sources.csv import NULL_TOKEN
+from promolens.sources.paths import exists
 
 DEFAULT_TIMEOUT = 900
 
@@ -130,8 +132,11 @@ def write_latest(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, output: str) -> DataFrame:
-    """The complete result written by the newest batch of ``write_latest``."""
+def read_latest(spark: SparkSession, output: str, schema: StructType | None = None) -> DataFrame:
+    """The complete result written by the newest batch of ``write_latest``;
+    with ``schema``, an empty result when no batch has run yet."""
+    if schema is not None and not exists(spark, output):
+        return spark.createDataFrame([], schema)
     everything = spark.read.parquet(output)
     newest = everything.select(F.max("batch")).scalar()
     return everything.where(F.col("batch") == newest).drop("batch")
@@ -141,12 +146,13 @@ def running_aggregate(sdf: DataFrame, keys: list[str], aggregates: list[Column],
                       checkpoint: str, timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
     """Keep ``aggregates`` per ``keys`` current over the stream, with the
     running state in ``checkpoint``, and return the latest complete result."""
-    query = (sdf.groupBy(*keys).agg(*aggregates).writeStream.outputMode("complete")
+    result = sdf.groupBy(*keys).agg(*aggregates)
+    query = (result.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(write_latest(output))
              .trigger(availableNow=True).start())
     drain(query, timeout)
-    return read_latest(sdf.sparkSession, output)
+    return read_latest(sdf.sparkSession, output, result.schema)
 
 
 def conversions_by_campaign(sdf: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -196,4 +202,6 @@ def table_readback(spark: SparkSession, name: str, output: str, checkpoint: str)
     streamed = running_aggregate(stream_from_table(spark, name), [],
                                  [F.count("*").alias("streamed_rows")], output, checkpoint)
     snapshot = table_snapshot(spark, name).select(F.count("*")).scalar()
-    return streamed.select("streamed_rows", snapshot.alias("snapshot_rows"))
+    # No micro-batch runs for an empty table, so the count may have no row.
+    total = streamed.agg(F.coalesce(F.sum("streamed_rows"), F.lit(0)).cast("long").alias("streamed_rows"))
+    return total.select("streamed_rows", snapshot.alias("snapshot_rows"))

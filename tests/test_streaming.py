@@ -123,3 +123,15 @@ def test_one_file_per_micro_batch_in_landing_order(spark, scratch):
     assert sizes == [1, 3, 2]
     files = {r.source_file for r in feed.table_snapshot(spark, name).collect()}
     assert files == {"part-a.csv", "part-b.csv", "part-c.csv"}
+
+
+def test_empty_landing_folder_gives_empty_results(spark, scratch):
+    landing = scratch / "landing"
+    landing.mkdir()
+    rows = feed.conversions_by_campaign(feed.feed_stream(spark, str(landing)), str(scratch / "out"),
+                                        str(scratch / "ck")).collect()
+    assert rows == []
+    name = f"empty_{uuid.uuid4().hex[:8]}"
+    assert feed.ingest_feed(spark, str(landing), name, str(scratch / "t"), str(scratch / "c")).count() == 0
+    counts = feed.table_readback(spark, name, str(scratch / "rb"), str(scratch / "rb-ck")).collect()
+    assert [tuple(r) for r in counts] == [(0, 0)]
