@@ -155,6 +155,29 @@ def running_aggregate(sdf: DataFrame, keys: list[str], aggregates: list[Column],
     return read_latest(sdf.sparkSession, output, result.schema)
 
 
+def stream_snapshot(sdf: DataFrame, output: str, checkpoint: str, mode: str = "append",
+                    timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
+    """Process what has arrived and return it as a batch DataFrame.
+
+    ``append`` writes the stream's rows to Parquet files under ``output``
+    and returns everything written so far; ``complete`` (for an aggregated
+    stream) returns the latest complete result. Both resume from
+    ``checkpoint``, so a second call adds only what arrived since.
+    """
+    if mode == "append":
+        query = (sdf.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint).option("path", output)
+                 .trigger(availableNow=True).start())
+        drain(query, timeout)
+        return sdf.sparkSession.read.schema(sdf.schema).parquet(output)
+    if mode == "complete":
+        query = (sdf.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                 .foreachBatch(write_latest(output)).trigger(availableNow=True).start())
+        drain(query, timeout)
+        return read_latest(sdf.sparkSession, output, sdf.schema)
+    raise ValueError(f"mode must be 'append' or 'complete', not {mode!r}")
+
+
 def conversions_by_campaign(sdf: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Running ``responses`` (rows with a known outcome, 0 and 1 alike) and
     ``conversions`` per discount amount, most conversions first."""

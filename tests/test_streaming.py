@@ -135,3 +135,20 @@ def test_empty_landing_folder_gives_empty_results(spark, scratch):
     assert feed.ingest_feed(spark, str(landing), name, str(scratch / "t"), str(scratch / "c")).count() == 0
     counts = feed.table_readback(spark, name, str(scratch / "rb"), str(scratch / "rb-ck")).collect()
     assert [tuple(r) for r in counts] == [(0, 0)]
+
+
+def test_stream_snapshot_modes(spark, scratch):
+    from pyspark.sql import functions as F
+
+    landing = scratch / "landing"
+    landing.mkdir()
+    _land(landing, "part-1.csv", LINES_A, 1_700_000_000)
+    rows = feed.stream_snapshot(feed.feed_stream(spark, str(landing)), str(scratch / "rows"),
+                                str(scratch / "rows-ck"))
+    assert rows.count() == 3
+    counts = feed.stream_snapshot(feed.feed_stream(spark, str(landing)).groupBy("channel").agg(
+        F.count("*").alias("n")), str(scratch / "agg"), str(scratch / "agg-ck"), mode="complete")
+    assert {r.channel: r.n for r in counts.collect()} == {"Web": 1, "App": 2}
+    _land(landing, "part-2.csv", LINES_B, 1_700_000_100)
+    assert feed.stream_snapshot(feed.feed_stream(spark, str(landing)), str(scratch / "rows"),
+                                str(scratch / "rows-ck")).count() == 5
