@@ -223,6 +223,12 @@ def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.campaign_scorecard(campaigns(spark, folder))
 
 
+def feed_landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered feed file: the file before it by name and how long
+    after that file it landed."""
+    return feed_files.feed_landing_gaps(_sources(spark, folder).feed)
+
+
 def conversion_by_spend_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard per previous-spend quintile (approximate splits, rank
     error 0.001, as the model buckets spend), with each bucket's spend range;

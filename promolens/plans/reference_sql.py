@@ -301,6 +301,13 @@ SELECT f.source_file, f.landed_at, f.row_count, f.conversions,
        f.source_file LIKE '%-resent.csv' AS resent
 FROM files f"""
 
+FEED_LANDING_GAPS_SQL = """WITH files AS (
+  SELECT source_file, min(landed_at) AS landed_at FROM campaign_feed GROUP BY source_file
+)
+SELECT source_file, landed_at, lag(source_file) OVER (ORDER BY source_file) AS previous_file,
+       (epoch_us(landed_at) - epoch_us(lag(landed_at) OVER (ORDER BY source_file))) / 1000000.0 AS gap_seconds
+FROM files"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "prepare_campaigns": PREPARE_CAMPAIGNS_SQL,
@@ -329,4 +336,5 @@ REFERENCE_SQL = {
     "rank_model_runs": RANK_MODEL_RUNS_SQL,
     "best_run_by_params": BEST_RUN_BY_PARAMS_SQL,
     "feed_file_summary": FEED_FILE_SUMMARY_SQL,
+    "feed_landing_gaps": FEED_LANDING_GAPS_SQL,
 }
