@@ -92,3 +92,21 @@ def test_reports(sources):
     assert (card[15].row_count, card[15].labelled, card[15].conversions) == (2, 1, 0)
     assert card[15].average_spend is None
     assert card[10].average_spend == Decimal("22.7500")
+
+
+def test_all_null_outcomes_and_a_single_class(spark):
+    from promolens.operators.ranking import exact_auc
+    from promolens.schemas import CAMPAIGN
+
+    rows = [(i, "1 month", Decimal(i), 0, 1, "Urban", 0, "Web", 5 + 5 * (i % 3), None, None) for i in range(6)]
+    table = spark.createDataFrame(rows, CAMPAIGN)
+    assert [(r.channel, r.spend) for r in reports.spend_by_channel(table).collect()] == [("Web", None)]
+    assert reports.average_spend_per_conversion(table).count() == 0
+    card = reports.campaign_scorecard(table).collect()
+    assert all(r.labelled == 0 and r.conversion_rate is None and r.total_spend is None for r in card)
+    slices = reports.discount_slices(table).collect()
+    assert all(r.low_rate is None and r.lower_wins_rate is None for r in slices)
+    profile = {r.column_name: r.null_share for r in quality.null_profile_of(table, "t").collect()}
+    assert profile["conversion"] == 1.0 and profile["customer"] == 0.0
+    one_class = table.withColumn("conversion", table["mens"])
+    assert exact_auc(one_class, "conversion", "previous_spend").first().auc is None
