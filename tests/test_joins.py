@@ -72,3 +72,22 @@ def test_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert plain_rows == salted_rows == sum(1 for k, _ in rows if k == 1)
     assert plain_tasks == 1
     assert salted_tasks >= 3
+
+
+def test_salted_join_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    keys = st.one_of(st.none(), st.integers(1, 4))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(keys, min_size=1, max_size=40), st.lists(keys, min_size=0, max_size=25))
+    def check(left_keys, right_keys):
+        left = spark.createDataFrame([(k, i) for i, k in enumerate(left_keys)], "customer bigint, n int")
+        right = spark.createDataFrame([(k, i % 2, float(i)) for i, k in enumerate(right_keys)],
+                                      "customer_id bigint, conversion int, spend double")
+        plain = left_join(left, right, "customer", "customer_id", hot_key_rows=None).collect()
+        salted = left_join(left, right, "customer", "customer_id", hot_key_rows=3,
+                           sample_fraction=1.0).collect()
+        assert bag(salted) == bag(plain)
+
+    check()
