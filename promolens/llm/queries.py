@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from promolens.llm import (decontamination, language_id, line_dedup, quality_rules, sentencepiece_codec, simhash,
-                           token_counts, url_reputation, warc_archive)
+                           suffix_dedup, token_counts, url_reputation, warc_archive)
 from promolens.workspace import fresh_dir
 
 #: Editorial rules for urls; anything else is left to the host's reputation.
@@ -90,3 +90,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "pages")
     warc_archive.write_archive(_table(spark, folder, "pages"), path)
     return warc_archive.describe_records(warc_archive.read_records(spark, path))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings that occur earlier."""
+    cut = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
