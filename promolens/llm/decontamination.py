@@ -10,20 +10,17 @@ shingle by shingle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from promolens.llm.words import run_hashes, words
+from promolens.llm.words import run_hashes
 
 SHINGLE_WORDS = 5
 
 
-def folded(text: Column) -> Column:
-    """Lower case, with everything but letters, digits and marks as a space."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
-
-
 def _worded(rows: DataFrame, text: str = "text") -> DataFrame:
-    return rows.withColumn("words", words(folded(F.col(text))))
+    """Add `words`: lower-case runs of letters, marks and digits."""
+    parts = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    return rows.withColumn("words", F.array_remove(parts, ""))
 
 
 def benchmark_shingles(benchmark: DataFrame, key: str, text: str, length: int, least: float) -> DataFrame:
@@ -53,7 +50,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     hashed = (_worded(rows).select("doc", F.xxhash64("text").alias("digest"), "words")
               .withColumn("hashes", F.array_distinct(run_hashes(F.col("words"), length)))
-              .select("doc", "digest", F.size("hashes").alias("held"), F.explode("hashes").alias("hash")))
+              .select("doc", "digest", F.size("hashes").alias("held"), "hashes")
+              # explode() would have the optimizer compute the hashes once more, to filter empty ones
+              .select("doc", "digest", "held", F.explode_outer("hashes").alias("hash")))
     found = (hashed.join(sampled, "hash").where(F.col("held") >= F.col("size") * least)
              .groupBy("doc", "digest").agg(F.collect_set("ref").alias("found")).checkpoint())
     again = rows.withColumn("digest", F.xxhash64("text")).join(
@@ -61,7 +60,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         F.col("doc").eqNullSafe(F.col("d")) & (F.col("digest") == F.col("g")))
     held = (_worded(again).select("doc", "words", "found").distinct()
             .withColumn("hashes", F.array_distinct(run_hashes(F.col("words"), length)))
-            .select("doc", "hashes", F.explode("found").alias("ref")))
+            .select("doc", "hashes", F.explode_outer("found").alias("ref")))
     shared = F.size(F.array_intersect("hashes", "shingles"))
     return (held.join(items.select("ref", "item", "shingles", "size"), "ref").withColumn("shared", shared)
             .where(F.col("shared") >= F.col("size") * least)
