@@ -132,7 +132,15 @@ def category_indexes(df: DataFrame, cols: Iterable[str] = MODEL_CATEGORIES) -> D
     return coded.select("column_name", "value", "row_count", "code").unionByName(null_rows)
 
 
-def feature_stages(buckets: int = 5, relative_error: float = 0.001) -> list:
+def known_categories(df: DataFrame) -> list[str]:
+    """The categories that have a value at all; the others' blocks have width 0."""
+    stored = [c for c in FEATURE_CATEGORIES if c in df.columns]
+    counts = df.agg(*[F.count(c).alias(c) for c in stored]).first() if stored else {}
+    return [c for c in FEATURE_CATEGORIES if c not in stored or counts[c]]
+
+
+def feature_stages(buckets: int = 5, relative_error: float = 0.001,
+                   categories: Iterable[str] = FEATURE_CATEGORIES) -> list:
     """Unfitted stages: spend bucket, category codes, one-hot blocks and the
     assembled vector ``features`` (raw previous spend first).
 
@@ -140,13 +148,14 @@ def feature_stages(buckets: int = 5, relative_error: float = 0.001) -> list:
     one-hot encoder drops, so they encode as all zeros; a block is as wide as
     its column's distinct values.
     """
-    index_cols = [f"{c}_index" for c in FEATURE_CATEGORIES]
-    onehot_cols = [f"{c}_onehot" for c in FEATURE_CATEGORIES]
+    categories = list(categories)
+    index_cols = [f"{c}_index" for c in categories]
+    onehot_cols = [f"{c}_onehot" for c in categories]
     return [
         SQLTransformer(statement=f"SELECT *, CAST(previous_spend AS DOUBLE) AS {SPEND_VALUE} FROM __THIS__"),
         QuantileDiscretizer(numBuckets=buckets, relativeError=relative_error,
                             inputCol=SPEND_VALUE, outputCol=BUCKET),
-        StringIndexer(inputCols=FEATURE_CATEGORIES, outputCols=index_cols,
+        StringIndexer(inputCols=categories, outputCols=index_cols,
                       handleInvalid="keep", stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True),
         VectorAssembler(inputCols=[SPEND_VALUE] + onehot_cols, outputCol="features"),
@@ -159,7 +168,7 @@ def scaler_stage() -> MinMaxScaler:
 
 
 def fit_features(df: DataFrame, scaled: bool = False) -> PipelineModel:
-    stages = feature_stages() + ([scaler_stage()] if scaled else [])
+    stages = feature_stages(categories=known_categories(df)) + ([scaler_stage()] if scaled else [])
     return Pipeline(stages=stages).fit(df)
 
 

@@ -23,15 +23,13 @@ _MATCH = "_matched"
 
 
 def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-             hot_key_rows: int, sample_fraction: float = 0.01, max_hot_keys: int = 10_000,
-             max_salts: int = 512, seed: int = 17) -> DataFrame:
+             hot_key_rows: int, sample_fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Keys estimated to have at least ``hot_key_rows`` rows on either side.
 
     One row per key: the number of salts to spread it over and whether the
-    left side is the heavier one (the side that is split). At most
-    ``max_hot_keys`` keys are kept, the heaviest first, so the table has a
-    fixed bound and is safe to broadcast; keys beyond the bound still join
-    exactly, only without salting.
+    left side is the heavier one (the side that is split). With
+    ``hot_key_rows`` at a partition's fair share of the rows, there are about
+    as many such keys as partitions at most, so the table is safe to broadcast.
     """
     min_sampled = max(1, int(hot_key_rows * sample_fraction))
     keys = (left.select(F.col(left_key).alias(_KEY), F.lit(1).alias("_ls"), F.lit(0).alias("_rs"))
@@ -46,22 +44,28 @@ def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     est_left = F.col("_ls") / F.lit(sample_fraction)
     est_right = F.col("_rs") / F.lit(sample_fraction)
     heaviest = F.greatest(est_left, est_right)
-    return (counts.orderBy(heaviest.desc())
-            .limit(max_hot_keys)
-            .select(F.col(_KEY),
-                    F.greatest(F.lit(1), F.least(F.ceil(heaviest / F.lit(hot_key_rows)),
-                                                 F.lit(max_salts))).cast("int").alias(_SALTS),
-                    (est_left >= est_right).alias(_SPLIT_LEFT)))
+    return counts.select(F.col(_KEY),
+                         F.greatest(F.lit(1), F.ceil(heaviest / F.lit(hot_key_rows))).cast("int").alias(_SALTS),
+                         (est_left >= est_right).alias(_SPLIT_LEFT))
+
+
+def fair_share(left: DataFrame, right: DataFrame) -> int:
+    """The rows that each shuffle partition gets when keys spread evenly."""
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, (left.count() + right.count()) // partitions)
 
 
 def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-              hot_key_rows: int | None = 2_000_000, sample_fraction: float = 0.01,
-              max_hot_keys: int = 10_000, max_salts: int = 512, seed: int = 17) -> DataFrame:
+              hot_key_rows: int | None = 0, sample_fraction: float | None = None,
+              seed: int = 17) -> DataFrame:
     """Left outer join on ``left[left_key] == right[right_key]``, dropping the right key.
 
     Unmatched left rows get nulls, right rows without a match vanish, and a
-    key repeated on both sides gives every pair. ``hot_key_rows=None`` plans
-    a plain join and leaves skew to adaptive execution.
+    key repeated on both sides gives every pair. A key with ``hot_key_rows``
+    rows is salted, one salt per so many rows; 0 stands for a shuffle
+    partition's fair share of all rows, so no task gets much more than that at
+    any size. ``None`` plans a plain join and leaves skew to adaptive execution.
+    The keys' sample is large enough to find about 50 rows of each such key.
     """
     right_cols = [c for c in right.columns if c != right_key]
     out_cols = list(left.columns) + right_cols
@@ -78,11 +82,14 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if clash:
         raise ValueError(f"left and right share column names: {sorted(clash)}")
 
-    # The hot-key table has at most ``max_hot_keys`` rows: it is gathered
+    hot_key_rows = hot_key_rows or fair_share(left, right)
+    if sample_fraction is None:
+        sample_fraction = min(1.0, max(0.001, 50 / hot_key_rows))
+    # The hot-key table is about as long as there are partitions: it is gathered
     # once, so both sides of the join use the same small table, and a join
     # without hot keys is planned as a plain one.
     found = hot_keys(left, right, left_key, right_key, hot_key_rows,
-                     sample_fraction, max_hot_keys, max_salts, seed).collect()
+                     sample_fraction, seed).collect()
     if not found:
         return plain()
     hot = F.broadcast(left.sparkSession.createDataFrame(

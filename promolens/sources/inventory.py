@@ -4,23 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from promolens.sources.paths import qualify
-
 
 def file_inventory(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file directly in ``folder`` whose name matches ``pattern``.
 
     Columns ``path``, ``size`` (bytes) and ``modified_at``, as the file system
-    reports them. The binary-file source lists the files in parallel, and the
-    file contents are pruned from the scan, so nothing is read. Files in
-    subfolders are left out.
+    reports them in one listing, empty files and names that begin with ``_``
+    or ``.`` included. No content is read. Files in subfolders are left out.
     """
-    root = qualify(spark, folder)
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", pattern)
-               .load(root))
-    return (listing
-            .where(F.regexp_extract("path", r"^(.*)/[^/]*$", 1) == F.lit(root))
-            .select(F.col("path"),
-                    F.col("length").alias("size"),
-                    F.col("modificationTime").alias("modified_at")))
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(folder, pattern)
+    entries = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or []
+    rows = [(e.getPath().toString(), e.getLen(), e.getModificationTime()) for e in entries if e.isFile()]
+    return (spark.createDataFrame(rows, "path string, size long, millis long")
+            .select("path", "size", F.timestamp_millis("millis").alias("modified_at")))

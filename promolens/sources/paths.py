@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import SparkSession, functions as F
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -31,23 +33,28 @@ def is_inside(path: str, folder: str) -> bool:
 def file_fingerprint(spark: SparkSession, roots: list[str]) -> str:
     """A digest of every file under ``roots``: location, size and
     modification time, to tell whether inputs changed since a table was
-    derived from them. Each root is listed recursively in bulk, as Spark
-    lists a table before planning a scan of it."""
-    import hashlib
+    derived from them. Spark lists the files and adds up their hashes; no
+    content is read."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(roots)
+               .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    files, total = listing.agg(F.count("*"), F.sum("file")).first()
+    return f"{files}-{total}"
+
 
+def foreign_file(spark: SparkSession, folder: str, own: str) -> str | None:
+    """A name directly in ``folder`` that the pattern ``own`` does not match;
+    None when there is none or no such folder."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for root in roots:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-        listing = hadoop_path.getFileSystem(conf).listFiles(hadoop_path, True)
-        while listing.hasNext():
-            status = listing.next()
-            entries.append(f"{status.getPath().toString()}\t{status.getLen()}\t{status.getModificationTime()}")
-    digest = hashlib.sha256()
-    for entry in sorted(entries):
-        digest.update(entry.encode() + b"\n")
-    return digest.hexdigest()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    entries = fs.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not re.fullmatch(own, name):
+            return name
+    return None
 
 
 def exists(spark: SparkSession, path: str) -> bool:

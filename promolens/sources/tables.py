@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.sources.paths import is_inside, qualify
@@ -15,7 +17,7 @@ def check_not_input(df: DataFrame, path: str) -> None:
     """
     target = qualify(df.sparkSession, path)
     for source in df.inputFiles():
-        if is_inside(source, target):
+        if is_inside(unquote(source), target):  # Spark reports its inputs as encoded addresses
             raise ValueError(f"output location {path} is also an input of the plan ({source})")
 
 

@@ -26,11 +26,9 @@ from promolens.schemas import FEED, FEED_COLUMNS
 from promolens.sources.csv import NULL_TOKEN
 from promolens.sources.paths import exists
 
-DEFAULT_TIMEOUT = 900
-
 
 def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
-                pattern: str = "*.csv", max_file_age: str = "3650d") -> DataFrame:
+                pattern: str = "*.csv", max_file_age: str = "40000d") -> DataFrame:
     """The landing folder as a stream of campaign rows, with a declared schema.
 
     No inference pass runs. Money is declared ``decimal(10,0)``, so the reader
@@ -38,13 +36,14 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
     ``landed_at`` come from each file's name and modification time. With
     ``files_per_trigger``, each micro-batch takes that many files, oldest
     first. The file source forgets files older than ``max_file_age`` behind
-    the newest one it has seen; the long default keeps a late file that
-    arrives with an old modification time from being skipped.
+    the newest one it has seen; the default reaches back over a century, so a
+    late file with an old modification time, even 1970's, is not skipped.
+    Quoted values may span lines.
     """
     reader = (spark.readStream.schema(FEED)
               .option("header", False).option("quote", '"').option("escape", '"')
               .option("nullValue", NULL_TOKEN).option("pathGlobFilter", pattern)
-              .option("maxFileAge", max_file_age)
+              .option("maxFileAge", max_file_age).option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -54,11 +53,13 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
         F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
-def drain(query: StreamingQuery, timeout: int = DEFAULT_TIMEOUT) -> None:
-    """Wait for an ``availableNow`` query to finish, then make sure it stopped."""
+def drain(query: StreamingQuery, timeout: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, then make sure it stopped.
+    It takes as long as it needs unless the caller sets a limit in seconds."""
     try:
-        finished = query.awaitTermination(timeout)
-        if not finished:
+        if timeout is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout):
             raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout}s")
         if query.exception() is not None:
             raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
@@ -88,7 +89,7 @@ def start_append(sdf: DataFrame, name: str, table_path: str, checkpoint: str,
 
 
 def append_to_table(sdf: DataFrame, name: str, table_path: str, checkpoint: str,
-                    fmt: str = "parquet", timeout: int = DEFAULT_TIMEOUT) -> None:
+                    fmt: str = "parquet", timeout: float | None = None) -> None:
     """Append everything that has landed to a named table, then stop;
     resumes from ``checkpoint``.
 
@@ -143,7 +144,7 @@ def read_latest(spark: SparkSession, output: str, schema: StructType | None = No
 
 
 def running_aggregate(sdf: DataFrame, keys: list[str], aggregates: list[Column], output: str,
-                      checkpoint: str, timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
+                      checkpoint: str, timeout: float | None = None) -> DataFrame:
     """Keep ``aggregates`` per ``keys`` current over the stream, with the
     running state in ``checkpoint``, and return the latest complete result."""
     result = sdf.groupBy(*keys).agg(*aggregates)
@@ -156,7 +157,7 @@ def running_aggregate(sdf: DataFrame, keys: list[str], aggregates: list[Column],
 
 
 def stream_snapshot(sdf: DataFrame, output: str, checkpoint: str, mode: str = "append",
-                    timeout: int = DEFAULT_TIMEOUT) -> DataFrame:
+                    timeout: float | None = None) -> DataFrame:
     """Process what has arrived and return it as a batch DataFrame.
 
     ``append`` writes the stream's rows to Parquet files under ``output``

@@ -11,7 +11,7 @@ def test_prepare_and_report_jobs(spark, data_dir, scratch, capsys):
     assert prepared["rows"] == spark.table("campaigns_job_test").count()
     assert prepared["repeated_rows"] == prepared["joined_rows"] - prepared["rows"] >= 0
     out = str(scratch / "report")
-    first = jobs.main(["report", folder, out])
-    second = jobs.main(["report", folder, out])
+    first = jobs.main(["report", prepared["path"], out])
+    second = jobs.main(["report", prepared["path"], out])
     assert first["rows"] == second["rows"] > 0
     assert '"job": "report"' in capsys.readouterr().out
