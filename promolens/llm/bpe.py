@@ -10,6 +10,7 @@ The result is the one that merging pairs in order of priority gives.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -17,8 +18,8 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Encoded words kept per Python worker: about 150 MB at most.
-CACHED_WORDS = 600_000
+#: Encoded words kept per Python worker: about 200 MB at most.
+CACHED_WORDS = 900_000
 
 
 class PieceEncoder(dict):
@@ -85,7 +86,7 @@ class PieceEncoder(dict):
                 out += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
             else:
                 out.append(self.unknown)
-        self[word] = packed = np.array(out, np.int32).tobytes()
+        self[word] = packed = array("i", out).tobytes()
         return packed
 
     def pieces(self, word: str) -> list[str]:
