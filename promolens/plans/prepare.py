@@ -53,6 +53,12 @@ def distinct_rows(web: DataFrame, app: DataFrame, results: DataFrame, **join_opt
     return drop_duplicates(joined_rows(web, app, results, **join_options))
 
 
+def counted_rows(web: DataFrame, app: DataFrame, results: DataFrame, **join_options) -> DataFrame:
+    """The same rows with ``copies``, how often each stood in the joined rows."""
+    joined = joined_rows(web, app, results, **join_options)
+    return joined.groupBy(*joined.columns).agg(F.count("*").alias("copies"))
+
+
 def finish(distinct: DataFrame) -> DataFrame:
     """Recode the location spelling and drop ``dm_campaign``."""
     return drop_columns(recode_values(distinct, "customer_location", LOCATION_RECODE), ["dm_campaign"])
@@ -112,8 +118,9 @@ def publish_campaigns(spark: SparkSession, web: DataFrame, app: DataFrame, resul
     Checks that the union keeps every web and app row and counts the
     repeats it removes, then writes the table at ``path`` (replacing what is
     there, and refusing a location that is also an input) and binds
-    ``name`` to it, replacing an earlier binding. Writing each run to a new
-    ``path`` makes the switch atomic for readers of ``name``.
+    ``name`` to it, replacing an earlier binding. With a new ``path`` for each
+    run, readers of the earlier version keep their files; ``name`` itself is
+    absent for the moment between its two bindings.
     """
     web_c, app_c = conform_details(web, app)
     counts = reconcile_counts({"web": web_c, "app": app_c}, union_sources([web_c, app_c])).first()

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from promolens.ml import features, models
-from promolens.operators import feed_files, quality, reports, runs
+from promolens.ml import features, models, what_if
+from promolens.operators import feed_files, quality, reports, runs, spelling
 from promolens.operators.ranking import exact_auc, exact_quantiles
 from promolens.operators.transform import preview, union_sources
 from promolens.plans import prepare
@@ -21,9 +21,11 @@ from promolens.plans.report import campaign_report_job as report_job
 from promolens.plans.report import report_csv_round_trip as report_round_trip
 from promolens.schemas import DETAILS, FEED, FEED_COLUMNS, RESULTS
 from promolens.functions.money import round_money
-from promolens.sources.landed import DETAILS_APP, DETAILS_WEB, RESULTS as RESULTS_TABLE, Sources, landed_path
+from promolens.sources.landed import (
+    DETAILS_APP, DETAILS_WEB, FEED as FEED_TABLE, RESULTS as RESULTS_TABLE, Sources, landed_path, landed_stream)
 from promolens.sources.paths import exists, file_fingerprint, qualify
-from promolens.sources.tables import read_table, table_row_count
+from promolens.sources.tables import read_table, register_table, table_row_count
+from promolens.streaming import feed as streams
 from promolens.workspace import fresh_dir, stable_dir
 
 CAMPAIGN_TABLE = "campaigns"
@@ -43,9 +45,9 @@ def campaign_plan(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.prepare_campaigns(s.web, s.app, s.results)
 
 
-def distinct_stage(spark: SparkSession, folder: str) -> DataFrame:
+def counted_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The joined, rounded and de-duplicated rows (twelve columns, before the
-    recode and the drop), stored once per session for a given state of the
+    recode and the drop) and the number of ``copies`` of each, stored once per session for a given state of the
     input files (paths, sizes, modification times).
 
     This is the expensive part of the preparation (the join and the
@@ -58,11 +60,16 @@ def distinct_stage(spark: SparkSession, folder: str) -> DataFrame:
     path = _stages.get(key)
     if path is None or not exists(spark, f"{path}/_SUCCESS"):
         path = fresh_dir(spark, "campaign-stage")
-        prepare.store(prepare.distinct_rows(s.web, s.app, s.results), path)
+        prepare.store(prepare.counted_rows(s.web, s.app, s.results), path)
         _stages[key] = path
     return read_table(spark, path)
 
 
+def distinct_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored de-duplicated rows without their numbers of copies."""
+    return counted_stage(spark, folder).drop("copies")
+
+
 def campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign table for the landed tables in ``folder``: the stored
     de-duplicated stage with the location recoded and ``dm_campaign``
@@ -79,8 +86,8 @@ def publish(spark: SparkSession, folder: str, name: str = CAMPAIGN_TABLE) -> pre
     """Run the preparation job and bind ``name`` to the new table.
 
     Each run writes a new version folder and then re-points the name, so the
-    name switches to a complete table at once and readers of the previous
-    version keep their files.
+    name never stands for a partial table and readers of the previous version
+    keep their files.
     """
     s = _sources(spark, folder)
     return prepare.publish_campaigns(spark, s.web, s.app, s.results, fresh_dir(spark, "campaign-table"), name)
@@ -93,6 +100,15 @@ def prepare_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, folder).table
 
 
+def harmonize_campaign_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the campaign table with one spelling per location and channel,
+    as ``campaigns_harmonized``; its rows."""
+    path = fresh_dir(spark, "campaign-table-harmonized")
+    prepare.store(spelling.harmonize_spellings(campaigns(spark, folder)), path)
+    register_table(spark, f"{CAMPAIGN_TABLE}_harmonized", path)
+    return read_table(spark, path)
+
+
 def campaign_table_count(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of the published table, by SQL on its registered name."""
     published = publish(spark, folder)
@@ -137,8 +153,7 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-row repeats per landed table and in the joined rows before
-    de-duplication. The joined rows are counted per key, and their distinct
-    rows are the stored de-duplicated stage, so the join is not run again."""
+    de-duplication, whose stored distinct rows carry their number of copies."""
     s = _sources(spark, folder)
     landed = quality.duplicate_count({
         "campaign_details_web": (s.web, None),
@@ -146,10 +161,10 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
         "campaign_results": (s.results, None),
         "campaign_feed": (s.feed, FEED_COLUMNS),
     })
-    distinct = distinct_stage(spark, folder).select(F.count("*")).scalar()
-    joined = prepare.join_row_count(prepare.combined_details(s.web, s.app), s.results).select(
-        F.lit("campaigns_joined").alias("table_name"), F.col("joined_rows").alias("total_rows"),
-        distinct.alias("distinct_rows"), (F.col("joined_rows") - distinct).alias("repeated_rows"))
+    joined = counted_stage(spark, folder).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("total_rows"), F.count("*").alias("distinct_rows")).select(
+        F.lit("campaigns_joined").alias("table_name"), "total_rows", "distinct_rows",
+        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"))
     return landed.unionByName(joined)
 
 
@@ -229,6 +244,12 @@ def feed_landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return feed_files.feed_landing_gaps(_sources(spark, folder).feed)
 
 
+def stream_feed_landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from a stream over the feed's table, kept current as files land."""
+    work = fresh_dir(spark, "feed-gaps")
+    return streams.landing_gaps(landed_stream(spark, folder, FEED_TABLE), f"{work}/out", f"{work}/checkpoint")
+
+
 def conversion_by_spend_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard per previous-spend quintile (approximate splits, rank
     error 0.001, as the model buckets spend), with each bucket's spend range;
@@ -330,6 +351,21 @@ def score_feed_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score(loaded, feed, ["customer", "source_file"])
 
 
+def discount_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's purchase probability at every discount, by a saved model."""
+    rows = campaigns(spark, folder)
+    train, _ = models.training_sets(rows, materialize=False)
+    path = models.save_model(models.fit(train, models.FIRST),
+                             models.model_path(fresh_dir(spark, "models"), models.FIRST))
+    return what_if.discount_response(models.load_model(path), rows)
+
+
+def conversion_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer traits the first forest's predictions rest on."""
+    train, validation = models.training_sets(campaigns(spark, folder), materialize=False)
+    return what_if.conversion_drivers(spark, models.fit(train, models.FIRST), validation)
+
+
 # The run log
 
 def rank_model_runs(spark: SparkSession, folder: str) -> DataFrame:

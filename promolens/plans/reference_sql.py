@@ -309,6 +309,25 @@ SELECT source_file, landed_at, lag(source_file) OVER (ORDER BY source_file) AS p
 FROM files"""
 
 # Query name -> reference SQL.
+def _usual_spelling(column: str, key: str) -> str:
+    return f"""{column}_usual AS (
+  SELECT DISTINCT {column} AS stray, first_value({column}) OVER (PARTITION BY {key} ORDER BY n DESC, {column}) AS usual
+  FROM (SELECT {column}, count(*) AS n FROM campaigns WHERE {column} IS NOT NULL GROUP BY {column})
+)"""
+
+
+def _plain(column: str) -> str:
+    return f"lower(regexp_replace({column}, '^[\\s\\v\\p{{Z}}\\x85]+|[\\s\\v\\p{{Z}}\\x85]+$', '', 'g'))"
+
+
+HARMONIZE_CAMPAIGN_TABLE_SQL = f"""{WITH_CAMPAIGNS},
+{_usual_spelling('customer_location', f"replace({_plain('customer_location')}, 'suburbs', 'suburban')")},
+{_usual_spelling('channel', _plain('channel'))}
+SELECT DISTINCT customer, last_purchase, previous_spend, mens, womens, l.usual AS customer_location, newbie,
+       c.usual AS channel, campaign, conversion, spend
+FROM campaigns LEFT JOIN customer_location_usual l ON customer_location = l.stray
+LEFT JOIN channel_usual c ON channel = c.stray"""
+
 REFERENCE_SQL = {
     "prepare_campaigns": PREPARE_CAMPAIGNS_SQL,
     "campaign_table_count": CAMPAIGN_TABLE_COUNT_SQL,
@@ -337,4 +356,6 @@ REFERENCE_SQL = {
     "best_run_by_params": BEST_RUN_BY_PARAMS_SQL,
     "feed_file_summary": FEED_FILE_SUMMARY_SQL,
     "feed_landing_gaps": FEED_LANDING_GAPS_SQL,
+    "stream_feed_landing_gaps": FEED_LANDING_GAPS_SQL,
+    "harmonize_campaign_table": HARMONIZE_CAMPAIGN_TABLE_SQL,
 }

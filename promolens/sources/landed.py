@@ -23,6 +23,13 @@ def landed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(folder, name))
 
 
+def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table as a stream of its rows, those of new part files included."""
+    schema = landed_table(spark, folder, name).schema
+    # Spark streams a table that is a single file only when a pattern names it.
+    return spark.readStream.schema(schema).parquet(landed_path(folder, f"[{name[0]}]{name[1:]}"))
+
+
 @dataclass(frozen=True)
 class Sources:
     """Lazy scans of the landed tables in one folder."""

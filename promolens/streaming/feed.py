@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from promolens.operators.feed_files import feed_landing_gaps
+from promolens.operators.reports import scorecard
 from promolens.operators.transform import recode_values
 from promolens.plans.prepare import LOCATION_RECODE
 from promolens.schemas import FEED, FEED_COLUMNS
@@ -208,6 +210,34 @@ def campaign_report(sdf: DataFrame, output: str, checkpoint: str) -> DataFrame:
         output, checkpoint)
 
 
+def landing_gaps(sdf: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """How long after the file before it by name each delivered file landed.
+
+    The stream keeps the earliest landing time per file name. The gaps follow
+    from that state, so a file that lands late corrects the gap of the next one.
+    """
+    return feed_landing_gaps(running_aggregate(
+        sdf, ["source_file"], [F.min("landed_at").alias("landed_at")], output, checkpoint))
+
+
+def compare_with_past(past: DataFrame, sdf: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Per discount amount, known outcomes, conversion rate and average spend
+    per conversion of the ``past`` campaign rows beside those of the cleaned
+    feed so far. A discount found on one side only has a row too."""
+    def figures(cards: DataFrame, side: str) -> DataFrame:
+        return cards.select(F.col("campaign").alias(f"{side}_campaign"), F.col("labelled").alias(f"{side}_labelled"),
+                            F.col("conversion_rate").alias(f"{side}_rate"),
+                            F.col("average_spend").alias(f"{side}_average_spend"))
+
+    live = stream_snapshot(scorecard(clean_feed(sdf), ["campaign"]), output, checkpoint, "complete")
+    both = figures(scorecard(past, ["campaign"]), "past").join(
+        figures(live, "live"), F.col("past_campaign").eqNullSafe(F.col("live_campaign")), "full_outer")
+    known = lambda side: F.coalesce(f"{side}_labelled", F.lit(0)).alias(f"{side}_labelled")
+    return both.select(F.coalesce("past_campaign", "live_campaign").alias("campaign"),
+                       known("past"), "past_rate", "past_average_spend",
+                       known("live"), "live_rate", "live_average_spend")
+
+
 def stream_from_table(spark: SparkSession, name: str) -> DataFrame:
     """A stream-fed table as a stream: the rows already there, then new ones."""
     return spark.readStream.table(name)
