@@ -19,9 +19,8 @@ from promolens.workspace import fresh_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no learned language: null ones and those without letters."""
-    model = language_id.train(docs)
-    known = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    known = language_id.identify_languages(docs, language_id.train(docs))
+    return known.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +30,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("component = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document of the smallest id of each near-duplicate group. Rows
+    of equal id are one document; documents without an id stay."""
+    gone = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.max("component").alias("kept")).where("kept < doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; those without an id stay."""
     leaks = decontamination.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

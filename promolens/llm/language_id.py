@@ -121,22 +121,22 @@ def train(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str
     return LanguageFilter.build([(r.lang, r.gram) for r in top.select("lang", "gram").collect()])
 
 
-def identify_languages(docs: DataFrame, model: LanguageFilter, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row's key, `lang_pred` and `score` (0 to 1).
+def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
+    """The documents with `lang_pred` and `score` (0 to 1), which replace
+    columns of these names.
 
     `und` with score 0 stands for null and empty texts, texts without a letter
     and texts that share no n-gram with a learned language. Whole texts are
-    read, whatever their length; other columns are left out.
+    read, whatever their length. Only the text goes to Python; every row stays
+    where it is, so the result can be filtered without a join.
     """
-    key_type = docs.schema[key].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
-            found = shared.value.predict(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array([lang for lang, _ in found], pa.string()),
-                 pa.array([score for _, score in found], pa.float64())], ["key", "lang_pred", "score"])
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = shared.value.predict(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
+                                           pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
 
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(run, f"key {key_type}, lang_pred string, score double").withColumnRenamed("key", key))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*others, predict(F.col(text)).alias("_found")).select(*others, "_found.lang_pred", "_found.score")

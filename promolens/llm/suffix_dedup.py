@@ -32,6 +32,8 @@ PERIOD = 57
 COVER = (0, 1, 3, 13, 32, 36, 43, 52)
 SAMPLE_LENGTH = LENGTH - PERIOD + 1
 BLOCK_BYTES = 12 << 20
+#: Text whose names meet in one bucket, on average.
+BUCKET_TEXT = 32 << 20
 CHUNK = 1 << 20
 DOCUMENT, SAMPLE, PREFIX = range(3)
 #: Bytes of a name that are compared. Samples only sort out; 40 bits suffice there.
@@ -181,6 +183,8 @@ def _ask(blocks: DataFrame, say: Callable[[Block], list[tuple[int, np.ndarray]]]
                 distinct = np.unique(_cut(name, kind))
                 cuts = np.searchsorted(distinct, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
                 for bucket, part in enumerate(np.split(distinct, cuts)):
+                    if not len(part):
+                        continue
                     planes = part.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES[kind]].T
                     yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([bucket]), pa.array([row["block"]]),
                                                       pa.array([planes.tobytes()])], ["kind", "bucket", "block", "names"])
@@ -228,12 +232,14 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     equal when their 64-bit names are.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"blocks_{uuid.uuid4().hex}"
     # Stored in buckets, so that only answers are shuffled when they are joined to the blocks.
-    (_blocks(docs, key, text).write.bucketBy(buckets, "block").option("path", fresh_dir(spark, "blocks"))
+    (_blocks(docs, key, text).write.bucketBy(partitions, "block").option("path", fresh_dir(spark, "blocks"))
      .option("compression", "zstd").saveAsTable(table))
     blocks = spark.table(table)
+    size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    buckets = max(partitions, size // BUCKET_TEXT)
     first = _ask(blocks, lambda b: [(DOCUMENT, b.documents()[1]), (SAMPLE, b.samples()[1])], buckets).checkpoint()
     informed = blocks.join(first, "block", "left")
     second = _ask(informed, lambda b: [(PREFIX, b.prefixes()[1])], buckets)

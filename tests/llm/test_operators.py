@@ -134,7 +134,7 @@ def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 4 != 2"))
     held = docs.where("doc_id % 4 = 2 and lang is not null")
-    right = language_id.identify_languages(held, model).join(held, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")))
+    right = language_id.identify_languages(held, model).agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")))
     assert right.first()[0] > 0.97
 
 
