@@ -2,8 +2,9 @@
 
 Each document gets a few measures. Quantile sketches of every measure, per
 language and source, merge over any number of tasks; from them follows how far
-a document may stand out from its own kind. The thresholds are joined back to
-the documents.
+a document may stand out from its own kind. They are read at the median and
+below it, where bad documents have no say while they are the smaller part. The
+thresholds are joined back to the documents.
 """
 
 from __future__ import annotations
@@ -58,15 +59,18 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     return rows.select(F.col("key").alias(key), "lang", "source", *[c.cast("long").alias(n) for n, c in counts.items()])
 
 
-def judge(measured: DataFrame, key: str = "doc_id", spread: float = 3.0, least_docs: int = 200) -> DataFrame:
+def judge(measured: DataFrame, key: str = "doc_id", spread: float = 8.0, prior_docs: int = 200,
+          most_departure: float = 1.5) -> DataFrame:
     """Add `base_failed`, `failed` (names of the adaptive rules broken) and `kept`.
 
     base_failed: fewer than 20 words, or over 30 % of them in repeated windows.
     The adaptive rules look at documents that pass these: a measure fails above
-    its 90 % quantile plus `spread` times the distance from the median to it,
-    and never below its fixed floor in MEASURES. Groups of fewer than
-    `least_docs` documents use the merged sketches of their language. Null
-    languages and sources form groups of their own.
+    its median plus `spread` times the distance from the lower quartile to it,
+    and never below its fixed floor in MEASURES. A source's bound is weighed
+    with that of its language, which counts as `prior_docs` documents, and is at
+    most `most_departure` times it, so a source full of bad documents does not
+    set its own standard. This holds while most texts of a language are good
+    and much alike. Null languages and sources form groups of their own.
     """
     share = lambda n, of: F.when(F.col(of) > 0, F.col(n) / F.col(of)).otherwise(F.lit(0.0))
     rows = measured.withColumn("base_failed", (F.col("n_words") < 20) | (
@@ -77,10 +81,14 @@ def judge(measured: DataFrame, key: str = "doc_id", spread: float = 3.0, least_d
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]).checkpoint()
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
 
+    def reach(sketch: str) -> Column:
+        low, middle = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.5))
+        return middle + spread * (middle - low)
+
     def bound(name: str, floor: float) -> Column:
-        sketch = F.when(F.col("n") >= least_docs, F.col(name)).otherwise(F.col(f"all_{name}"))
-        high, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.9, 0.5))
-        return F.greatest(F.lit(floor), high + spread * (high - middle)).alias(f"most_{name}")
+        common = F.greatest(F.lit(floor), reach(f"all_{name}"))
+        blended = (F.col("n") * reach(name) + prior_docs * common) / (F.col("n") + prior_docs)
+        return F.greatest(F.lit(floor), F.least(blended, most_departure * common)).alias(f"most_{name}")
 
     bounds = (by_source.join(by_lang.withColumnRenamed("lang", "own"), F.col("lang").eqNullSafe(F.col("own")))
               .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),

@@ -80,6 +80,18 @@ def test_quality_counts_equal_brute_force(spark):
             len(words), sum(map(len, words)), 2, len(lines) - len(set(lines)), len(again))
 
 
+def test_quality_bounds_withstand_many_bad_documents(spark):
+    """Symbols per 1,000 characters, made up for the test: a source with a third
+    of junk, one of junk only, and one whose good texts hold many symbols."""
+    symbols = ([("mixed", 350 if i % 3 == 0 else i % 5) for i in range(600)] + [("junk", 310 + i % 90) for i in range(300)]
+               + [("tables", 80 + i % 50) for i in range(100)] + [("plain", i % 5) for i in range(300)])
+    rows = [(i, "en", source, 200, 1000, n, 0, 0, 10) for i, (source, n) in enumerate(symbols)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, n_words long, word_chars long, "
+                                           "n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+    for row in quality_rules.judge(measured).collect():
+        assert row.kept == (row.n_symbols < 300), row
+
+
 def test_tokens_equal_the_libraries(spark, odd):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
