@@ -14,6 +14,8 @@ from promolens.llm.words import trimmed
 
 #: Rows of the document table, under a name that no other column can clash with.
 ROW = "_row"
+#: Lines of fewer characters, such as "So it is.", recur by chance.
+BRIEF_CHARS = 12
 
 
 def _digest(text: Column, names: tuple[str, str]) -> list[Column]:
@@ -28,30 +30,38 @@ def _lines(rows: DataFrame) -> DataFrame:
     blank = trimmed(F.col("line")) == ""
     place = F.concat_ws(":", F.lit("\n"), "key", "t1", "at")
     return parts.select("key", "t1", "t2", "site", "at", (~blank).alias("worded"),
+                        (F.length("line") < BRIEF_CHARS).alias("brief"),
                         *_digest(F.when(blank, place).otherwise(F.col("line")), ("l1", "l2")))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> DataFrame:
+def widespread_lines(lines: DataFrame, min_sites: int, brief_min_sites: int, precision: int = 12) -> DataFrame:
     """Digest (`l1`, `l2`) and `first` place of each line on `min_sites` or more
-    distinct sites. Null sites do not count."""
+    distinct sites; brief lines need `brief_min_sites` too. Null sites do not count."""
     error = 3 * 1.04 / 2 ** (precision / 2)  # three standard errors of the sketch
+    needed = F.when(F.max("brief"), max(min_sites, brief_min_sites)).otherwise(min_sites)
     spread = (lines.where("worded").groupBy("l1", "l2")
-              .agg(F.hll_sketch_agg("site", F.lit(precision)).alias("sites"), F.min(F.struct("key", "t1", "at")).alias("first"))
-              .select("l1", "l2", "first", F.hll_sketch_estimate("sites").alias("estimate"))
-              .where(F.col("estimate") >= int(min_sites * (1 - error))).checkpoint())
-    clear = F.col("estimate") > min_sites * (1 + error)
+              .agg(F.hll_sketch_agg("site", F.lit(precision)).alias("sites"), F.min(F.struct("key", "t1", "at")).alias("first"),
+                   needed.alias("needed"))
+              .select("l1", "l2", "first", "needed", F.hll_sketch_estimate("sites").alias("estimate"))
+              .where(F.col("estimate") >= F.floor(F.col("needed") * (1 - error))).checkpoint())
+    clear = F.col("estimate") > F.col("needed") * (1 + error)
     near = spread.where(~clear)
-    exact = (lines.join(near.select("l1", "l2"), ["l1", "l2"], "left_semi").where(F.col("site").isNotNull())
-             .select("l1", "l2", "site").distinct().groupBy("l1", "l2").count().where(F.col("count") >= min_sites))
+    exact = (lines.join(near.select("l1", "l2", "needed"), ["l1", "l2"]).where(F.col("site").isNotNull())
+             .select("l1", "l2", "needed", "site").distinct().groupBy("l1", "l2", "needed").count()
+             .where(F.col("count") >= F.col("needed")))
     return spread.where(clear).select("l1", "l2", "first").union(
         near.join(exact, ["l1", "l2"], "left_semi").select("l1", "l2", "first"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
-                          min_sites: int = 10) -> DataFrame:
+                          min_sites: int = 5, brief_min_sites: int = 10) -> DataFrame:
     """The documents without lines that `min_sites` or more distinct sites
     hold, plus `removed_lines`, their number in each document.
 
+    Five sites suffice by default, as a passage that many documents share can
+    lie mostly on one large site. Lines under BRIEF_CHARS characters must be on
+    `brief_min_sites` as well, so that chance repeats stay.
+
     A removed line stays in the document of the smallest key that has it, at
     its first place. Lines without a word are kept. A null text stays null.
     Rows with equal key and text share one result; keys may be null. All other
@@ -61,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         ROW, F.col(f"{ROW}.{key}").alias("key"), F.col(f"{ROW}.{site}").cast("string").alias("site"),
         F.col(f"{ROW}.{text}").alias("text")).select("*", *_digest(F.col("text"), ("t1", "t2")))
     lines = _lines(rows)
-    found = widespread_lines(lines, min_sites).select(F.col("l1").alias("f1"), F.col("l2").alias("f2"), "first")
+    found = widespread_lines(lines, min_sites, brief_min_sites).select(F.col("l1").alias("f1"), F.col("l2").alias("f2"), "first")
     here = F.struct("key", "t1", "at")
     marked = lines.join(found, (F.col("l1") == F.col("f1")) & (F.col("l2") == F.col("f2")), "left").select(
         F.col("key").alias("k"), F.col("t1").alias("k1"), F.col("t2").alias("k2"), "at",

@@ -28,7 +28,7 @@ def tokenizer(name: str) -> str:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more sources share."""
+    """Documents without the lines that many sources share."""
     cut = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
     return cut.select("doc_id", "text", "removed_lines")
 

@@ -69,6 +69,13 @@ def test_lines_on_many_sites_stay_once(spark):
     assert out[12] == ("rare\nown 12", 0) and out[13] == ("rare", 0)
 
 
+def test_passages_mostly_on_one_large_site_go_and_chance_repeats_stay(spark):
+    texts = [f"a passage that many documents share\nSo it is.\nown {i}" for i in range(25)]
+    docs = table(spark, texts, {i: "large" if i < 19 else f"s{i}" for i in range(25)})
+    out = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert out == {i: (texts[i], 0) if i == 0 else (f"So it is.\nown {i}", 1) for i in range(25)}
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [sentence(i, 30) + "\n" + sentence(i % 3, 12) + " #a*\n" + sentence(i % 3, 12) for i in range(8)]
     for row in quality_rules.measure(table(spark, texts)).collect():
