@@ -2,7 +2,8 @@
 
 Hosts without many labelled pages borrow from the registered domain above
 them, and that from its suffix: each level's rate of bad pages is the prior of
-the level below (empirical Bayes with beta-binomial shrinkage). A url is
+the level below (empirical Bayes with beta-binomial shrinkage). A host without
+any is judged by the levels above it alone. A url is
 blocked only when even the lower bound of its host's rate is too high.
 """
 
@@ -57,27 +58,33 @@ def rule_for(rules: Sequence[tuple[str, str]]) -> Column:
     return F.greatest(*fits, none) if fits else none
 
 
-def reputations(outcomes: DataFrame, least_strength: float = 2.0) -> DataFrame:
-    """For each host of a table of `host` and `bad` (0 or 1): the beta posterior
-    `a`, `b` of its rate of bad pages, given the levels above it.
+def reputations(outcomes: DataFrame, hosts: DataFrame, least_strength: float = 2.0) -> DataFrame:
+    """For each host of `outcomes` (`host` and `bad`, 0 or 1) and of `hosts`
+    (`host`): the beta posterior `a`, `b` of its rate of bad pages, given the
+    levels above it.
 
     A prior is worth as many pages as the rates of a level's members agree,
-    by the method of moments, and at least `least_strength`."""
-    counts = (with_levels(outcomes.where(F.col("bad").isNotNull())).groupBy(*LEVELS)
-              .agg(F.count("*").alias("n"), F.sum("bad").alias("s")).checkpoint())
+    by the method of moments, and at least `least_strength`. Where a name has no
+    labelled page of its own, it is worth no more than is known of the level above."""
+    labelled = outcomes.where(F.col("bad").isNotNull()).select("host", F.lit(1).alias("n"), F.col("bad").alias("s"))
+    asked = hosts.select("host", F.lit(0).alias("n"), F.lit(0).alias("s"))
+    counts = with_levels(labelled.union(asked).groupBy("host").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))).checkpoint()
     total = counts.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     prior = (total.s + 1) / (total.n + 2) if total.n else 0.5
-    levels = counts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).withColumn("m", F.lit(prior))
+    levels = counts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).withColumns(
+        {"m": F.lit(prior), "above": F.lit(float((total.n or 0) + 2))})
     for level in ("suffix", "domain", "host"):
-        strength = levels.agg(_strength().alias("k")).first().k
+        strength = levels.where("n > 0").agg(_strength().alias("k")).first().k
         k = max(least_strength, min(strength if strength is not None else least_strength, 1e6))
-        own = levels.select(level, (F.col("m") * k + F.col("s")).alias("a"),
-                            ((1 - F.col("m")) * k + F.col("n") - F.col("s")).alias("b"))
+        worth = F.when(F.col("n") > 0, F.lit(float(k))).otherwise(F.least(F.lit(float(k)), "above"))
+        own = levels.select(level, (F.col("m") * worth + F.col("s")).alias("a"),
+                            ((1 - F.col("m")) * worth + F.col("n") - F.col("s")).alias("b"))
         if level == "host":
             return own
         below = {"suffix": "domain", "domain": "host"}[level]
         levels = (counts.groupBy(below, level).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-                  .join(own, level).select(below, "n", "s", (F.col("a") / (F.col("a") + F.col("b"))).alias("m")))
+                  .join(own, level).withColumn("above", F.col("a") + F.col("b"))
+                  .select(below, "n", "s", (F.col("a") / F.col("above")).alias("m"), "above"))
     raise AssertionError("unreachable")
 
 
@@ -99,12 +106,13 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     `outcomes` has `url` and `bad` (0, 1 or null) of labelled pages. A rule's
     verdict holds first. Without one, a page is blocked when the bound,
     `deviations` standard deviations below the mean, exceeds `most_bad`. Hosts
-    without labels, and urls without a host, are allowed. Repeated rows keep a
-    verdict each; other columns are left out.
+    without labels have the rate of their domain, else of its suffix, else of all
+    pages. Urls without a host are allowed. Repeated rows keep a verdict each;
+    other columns are left out.
     """
-    known = reputations(outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
-                        .where("host != ''")).withColumnRenamed("host", "known_host")
     parsed = pages.select(F.col(key).alias("key"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    seen = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
+    known = reputations(seen.where("host != ''"), parsed.where("host != ''")).withColumnRenamed("host", "known_host")
     size = F.col("a") + F.col("b")
     mean = F.col("a") / size
     judged = (parsed.join(known, F.col("host") == F.col("known_host"), "left").withColumn("bad_rate", mean)

@@ -149,6 +149,16 @@ def test_url_rules_and_reputation(spark):
     assert got[6] == got[7] == ("", "", None, "allow")
 
 
+def test_hosts_without_labels_are_judged_by_the_levels_above(spark):
+    labelled = ([(f"http://{h}.spam.net/", 1) for h in "abcd" for _ in range(20)] + [(f"http://{h}.fine.net/", 0) for h in "abcd" for _ in range(20)]
+                + [(f"http://{h}.bad/", 1) for h in "abcdefgh" for _ in range(20)] + [(f"http://{h}.org/", 0) for h in "abcdefgh" for _ in range(20)])
+    expected = {"new.spam.net": "block", "new.fine.net": "allow", "new.bad": "block", "new.org": "allow",
+                "other.net": "allow", "new.unseen": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(expected)], "page_id long, url string")
+    got = url_reputation.filter_urls(pages, spark.createDataFrame(labelled, "url string, bad int")).collect()
+    assert {r.host: r.verdict for r in got} == expected and all(0 < r.bad_rate < 1 for r in got)
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 4 != 2"))
