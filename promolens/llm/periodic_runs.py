@@ -27,6 +27,8 @@ LONGEST_SPAN = 1 << 14
 #: Numbers transformed at once, so that they stay in the processor's cache.
 CHUNK = 1 << 16
 SHORTEST_RUN = 12
+#: Text whose words are compared at once, in bytes.
+BATCH_BYTES = 2 << 20
 
 
 class Runs(NamedTuple):
@@ -206,7 +208,7 @@ def collapse_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     key_type = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", BATCH_BYTES):
             texts = [(t or "").encode("utf-8", "replace").split() for t in batch["text"].to_pylist()]
             sizes = np.array([len(t) for t in texts], np.int64)
             joined = [word for t in texts for word in t]

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from promolens.llm import (decontamination, language_id, line_dedup, quality_rules, sentencepiece_codec, simhash,
-                           suffix_dedup, token_counts, url_reputation, warc_archive)
+                           suffix_dedup, token_counts, toxicity, url_reputation, warc_archive)
 from promolens.workspace import fresh_dir
 
 #: Editorial rules for urls; anything else is left to the host's reputation.
@@ -96,3 +96,14 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without strings that occur earlier."""
     cut = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from three quarters of the
+    labelled ones; `held_out` marks the rest."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    network = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), network, into="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
