@@ -104,6 +104,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    network = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    network = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), network, into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

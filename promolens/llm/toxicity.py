@@ -236,20 +236,22 @@ class ToxicityNetwork:
             self.weights[name][:, 0] = np.where(total < least, 0, odds)
 
 
-def train(labelled: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", max_docs: int = 6_000,
-          max_chars: int = 20_000) -> ToxicityNetwork:
-    """Fit the network to a bounded sample of labelled documents.
-
-    At most `max_docs` are used, a third of them toxic at most, chosen by a
-    hash of their key among texts of up to `max_chars` characters. Rows with a
-    null label or text teach nothing. Without both labels nothing is learned,
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
+          max_docs: int = 4_000, max_chars: int = 20_000) -> ToxicityNetwork:
+    """Fit the network to a bounded sample of the documents that `labels` names.
+
+    At most `max_docs` keys are drawn from the labels alone, by a hash, a third
+    of them toxic at most; only these documents are then read. Null labels and
+    texts, and texts of more than `max_chars` characters, teach nothing. Of
+    rows with equal keys one counts. Without both labels nothing is learned,
     and every score stays near that of a new network.
     """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(label) == 1).cast("int").alias("label"),
-                           F.xxhash64(F.col(key)).alias("place"))
-    rows = rows.where(F.col("label").isNotNull() & (F.length("text") <= max_chars))
-    sample = [r for toxic, most in ((1, max_docs // 3), (0, max_docs - max_docs // 3))
-              for r in rows.where(F.col("label") == toxic).orderBy("place", "text").limit(most).collect()]
+    known = labels.where(F.col(label).isNotNull()).groupBy(key).agg((F.max(label) == 1).cast("int").alias("label"))
+    drawn = [known.where(F.col("label") == toxic).orderBy(F.xxhash64(key), key).limit(most)
+             for toxic, most in ((1, max_docs // 3), (0, max_docs - max_docs // 3))]
+    chosen = F.broadcast(drawn[0].union(drawn[1]))  # at most max_docs rows
+    rows = docs.select(key, F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    sample = sorted(rows.join(chosen, key).dropDuplicates([key]).select("text", "label").collect())
     network = ToxicityNetwork()
     return network.fit([r.text for r in sample], [r.label for r in sample]) if len({r.label for r in sample}) == 2 else network
 

@@ -38,9 +38,9 @@ def test_windows_cover_every_word():
 def test_held_out_documents(spark, data_dir):
     """Toxic documents of the languages with many labels are found, clean ones left alone."""
     read = lambda name: spark.read.parquet(str(data_dir / "sf0.1" / f"{name}.parquet"))
-    docs = read("documents").join(read("labels").select("doc_id", "toxic"), "doc_id")
-    network = toxicity.train(docs.where("doc_id % 4 != 2"))
-    held = toxicity.score_toxicity(docs.where("doc_id % 4 = 2"), network).groupBy("toxic").agg(
+    labels = read("labels").select("doc_id", "toxic")
+    network = toxicity.train(read("documents"), labels.where("doc_id % 4 != 2"))
+    held = toxicity.score_toxicity(read("documents").join(labels.where("doc_id % 4 = 2"), "doc_id"), network).groupBy("toxic").agg(
         F.avg((F.col("toxicity") >= 0.3).cast("int")).alias("found")).collect()
     found = {r.toxic: r.found for r in held}
     assert found[1] > 0.8 and found[0] < 0.03, found
@@ -49,7 +49,7 @@ def test_held_out_documents(spark, data_dir):
 def test_odd_texts_and_tables(spark):
     docs = spark.createDataFrame([(1, None, "own"), (2, "", "own"), (3, "12 .", "own"), (4, "word " * 5000, "own"), (4, "word", None)],
                                  "doc_id long, text string, toxicity string")
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs.withColumn("toxic", F.lit(0))))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic"))))
     assert scored.columns == ["doc_id", "text", "toxicity"]
     assert all(0 <= r.toxicity <= 1 for r in scored.collect()) and scored.count() == 5
     assert toxicity.score_toxicity(docs.limit(0), toxicity.ToxicityNetwork()).count() == 0
