@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from promolens.ml import features, models, what_if
-from promolens.operators import feed_files, quality, reports, runs, spelling
+from promolens.ml import effects, features, models, what_if
+from promolens.operators import (
+    attribution, audiences, contacts, drift, feed_files, quality, reports, runs, slices, spelling)
 from promolens.operators.ranking import exact_auc, exact_quantiles
-from promolens.operators.transform import preview, union_sources
-from promolens.plans import prepare
+from promolens.operators.transform import cast_money, preview, recode_values, union_sources
+from promolens.plans import prepare, report_history
 from promolens.plans.report import campaign_report_job as report_job
 from promolens.plans.report import report_csv_round_trip as report_round_trip
 from promolens.schemas import DETAILS, FEED, FEED_COLUMNS, RESULTS
@@ -25,7 +26,7 @@ from promolens.sources.landed import (
     DETAILS_APP, DETAILS_WEB, FEED as FEED_TABLE, RESULTS as RESULTS_TABLE, Sources, landed_path, landed_stream)
 from promolens.sources.paths import exists, file_fingerprint, qualify
 from promolens.sources.tables import read_table, register_table, table_row_count
-from promolens.streaming import feed as streams
+from promolens.streaming import feed as streams, overdue
 from promolens.workspace import fresh_dir, stable_dir
 
 CAMPAIGN_TABLE = "campaigns"
@@ -250,6 +251,62 @@ def stream_feed_landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return streams.landing_gaps(landed_stream(spark, folder, FEED_TABLE), f"{work}/out", f"{work}/checkpoint")
 
 
+def lower_discount_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """Every combination of customer traits, and where a discount below 15 does better."""
+    return slices.lower_discount_wins(spelling.harmonize_spellings(campaigns(spark, folder)))
+
+
+def attributed_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers really spent, split over channels and discounts, beside
+    the total that counts it once per targeting record."""
+    s = _sources(spark, folder)
+    split = attribution.attributed_spend(prepare.combined_details(s.web, s.app), s.results)
+    joined = spend_by_channel_and_campaign(spark, folder).select(
+        F.col("channel").alias("_channel"), F.col("campaign").alias("_campaign"), F.col("spend").alias("joined_spend"))
+    same = F.col("targeted") & F.col("channel").eqNullSafe(F.col("_channel")) & F.col("campaign").eqNullSafe(F.col("_campaign"))
+    return split.join(joined, same, "left").drop("_channel", "_campaign")
+
+
+def _rounded_feed(spark: SparkSession, folder: str) -> DataFrame:
+    feed = cast_money(_sources(spark, folder).feed, prepare.MONEY_COLUMNS)
+    return recode_values(feed, "customer_location", prepare.LOCATION_RECODE)
+
+
+def feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's feed rows have moved from the campaign table's, per column."""
+    return drift.feed_drift(campaigns(spark, folder), _rounded_feed(spark, folder))
+
+
+def previous_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed row with the time and highest discount of the customer's contact before it."""
+    return contacts.previous_contact(_sources(spark, folder).feed)
+
+
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that any two audience slices share, from summaries stored per delivery."""
+    s, path = _sources(spark, folder), f"{fresh_dir(spark, 'audiences')}/summaries"
+    audiences.add_deliveries(s.web, path, F.lit(DETAILS_WEB))
+    audiences.add_deliveries(s.app, path, F.lit(DETAILS_APP))
+    audiences.add_deliveries(s.feed, path, "source_file")
+    return audiences.audience_overlap(spark, path)
+
+
+def overdue_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered feed files that were missing an hour after they were due, by a stream over the feed."""
+    work = fresh_dir(spark, "overdue-files")
+    return overdue.overdue_files(landed_stream(spark, folder, FEED_TABLE), f"{work}/out", f"{work}/checkpoint")
+
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a high discount raises each customer's chance of buying."""
+    return effects.discount_effect(campaigns(spark, folder))
+
+
+def daily_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The spend report of every day of the live campaign, each made from that day's rows and stored totals."""
+    return report_history.build_history(_rounded_feed(spark, folder), fresh_dir(spark, "report-history"))
+
+
 def conversion_by_spend_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard per previous-spend quintile (approximate splits, rank
     error 0.001, as the model buckets spend), with each bucket's spend range;

@@ -328,7 +328,113 @@ SELECT DISTINCT customer, last_purchase, previous_spend, mens, womens, l.usual A
 FROM campaigns LEFT JOIN customer_location_usual l ON customer_location = l.stray
 LEFT JOIN channel_usual c ON channel = c.stray"""
 
+ATTRIBUTED_SPEND_SQL = f"""{WITH_CAMPAIGNS},
+records AS (
+  SELECT customer, channel, campaign, count(*) OVER (PARTITION BY customer) AS n
+  FROM (SELECT DISTINCT * REPLACE (CAST(previous_spend AS DECIMAL(10,0)) AS previous_spend) FROM details)
+),
+bought AS (
+  SELECT customer_id, CAST(count(*) FILTER (WHERE conversion = 1) AS DOUBLE) AS conversions,
+         CAST(coalesce(sum(spend), 0) AS DOUBLE) AS spend
+  FROM (SELECT DISTINCT customer_id, conversion, CAST(spend AS DECIMAL(10,0)) AS spend FROM campaign_results) GROUP BY customer_id
+),
+joined_totals AS (SELECT channel, campaign, CAST(sum(spend) AS DECIMAL(20,0)) AS joined_spend FROM campaigns GROUP BY ALL),
+split AS (
+  SELECT channel, campaign, count(*) AS records, coalesce(sum(conversions / n), 0) AS conversions, coalesce(sum(spend / n), 0) AS spend
+  FROM records LEFT JOIN bought ON customer = customer_id GROUP BY channel, campaign
+)
+SELECT true AS targeted, s.*, joined_spend
+FROM split s LEFT JOIN joined_totals j ON s.channel IS NOT DISTINCT FROM j.channel AND s.campaign IS NOT DISTINCT FROM j.campaign
+UNION ALL
+SELECT false, NULL, NULL, 0, coalesce(sum(conversions), 0), coalesce(sum(spend), 0), NULL
+FROM bought WHERE customer_id NOT IN (SELECT customer FROM records)"""
+
+PREVIOUS_CONTACT_SQL = """WITH contacts AS (
+  SELECT customer, landed_at, max(campaign) AS campaign FROM campaign_feed GROUP BY customer, landed_at
+),
+earlier AS (
+  SELECT customer, landed_at, lag(landed_at) OVER w AS previous_landed_at, lag(campaign) OVER w AS previous_campaign
+  FROM contacts WINDOW w AS (PARTITION BY customer ORDER BY landed_at)
+)
+SELECT f.*, previous_landed_at, previous_campaign FROM campaign_feed f JOIN earlier USING (customer, landed_at)"""
+
+
+def _category_drift_sql(column: str) -> str:
+    return f"""SELECT landing_date, '{column}' AS column_name, sum(abs(coalesce(p.share, 0) - coalesce(l.share, 0))) / 2 AS drift,
+       CAST(coalesce(sum(l.n) FILTER (WHERE p.share IS NULL AND v.value IS NOT NULL), 0) AS BIGINT) AS unseen_rows
+FROM (SELECT DISTINCT landing_date FROM live) CROSS JOIN
+     (SELECT {column} AS value FROM past UNION SELECT {column} FROM live) v
+LEFT JOIN (SELECT {column} AS value, count(*) / sum(count(*)) OVER () AS share FROM past GROUP BY 1) p
+  ON p.value IS NOT DISTINCT FROM v.value
+LEFT JOIN (SELECT landing_date AS d, {column} AS value, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY landing_date) AS share
+           FROM live GROUP BY 1, 2) l ON l.d = landing_date AND l.value IS NOT DISTINCT FROM v.value
+GROUP BY landing_date"""
+
+
+FEED_DRIFT_SQL = f"""{WITH_CAMPAIGNS},
+past AS (SELECT * FROM campaigns WHERE conversion IS NOT NULL),
+live AS (
+  SELECT * REPLACE (CAST(previous_spend AS DECIMAL(10,0)) AS previous_spend,
+                    CASE WHEN customer_location = 'Suburbs' THEN 'Suburban' ELSE customer_location END AS customer_location),
+         CAST(landed_at AS DATE) AS landing_date
+  FROM campaign_feed WHERE conversion IS NOT NULL
+),
+amounts AS (SELECT previous_spend AS x FROM past UNION SELECT previous_spend FROM live),
+past_below AS (
+  SELECT x, sum(n) OVER (ORDER BY x) / sum(n) OVER () AS share
+  FROM (SELECT x, count(previous_spend) AS n FROM amounts LEFT JOIN past ON previous_spend = x WHERE x IS NOT NULL GROUP BY x)
+),
+live_below AS (
+  SELECT landing_date, x, sum(n) OVER (PARTITION BY landing_date ORDER BY x) / sum(n) OVER (PARTITION BY landing_date) AS share
+  FROM (SELECT d.landing_date, x, count(previous_spend) AS n
+        FROM (SELECT DISTINCT landing_date FROM live) d CROSS JOIN amounts
+        LEFT JOIN live l ON l.landing_date = d.landing_date AND previous_spend = x WHERE x IS NOT NULL GROUP BY ALL)
+),
+found AS (
+  SELECT landing_date, 'previous_spend' AS column_name, max(abs(p.share - l.share)) AS drift,
+         (SELECT count(*) FROM live v WHERE v.landing_date = l.landing_date AND previous_spend IS NOT NULL
+            AND previous_spend NOT IN (SELECT previous_spend FROM past WHERE previous_spend IS NOT NULL)) AS unseen_rows
+  FROM past_below p JOIN live_below l USING (x) GROUP BY landing_date
+  UNION ALL {' UNION ALL '.join(_category_drift_sql(c) for c in (
+      'mens', 'womens', 'customer_location', 'newbie', 'channel', 'campaign', 'conversion'))}
+)
+SELECT landing_date, column_name, live_rows, drift, unseen_rows
+FROM found JOIN (SELECT landing_date, count(*) AS live_rows FROM live GROUP BY 1) USING (landing_date)"""
+
+OVERDUE_FEED_FILES_SQL = """WITH files AS (
+  SELECT source_file[6:8] AS part, CAST(source_file[10:14] AS INT) AS number, min(landed_at) AS landed_at
+  FROM campaign_feed WHERE regexp_full_match(source_file, 'part-[0-9]{3}-[0-9]{5}(-resent)?\\.csv') GROUP BY ALL
+),
+numbers AS (SELECT part, unnest(range(max(number))) AS number FROM files GROUP BY part),
+due AS (
+  SELECT n.part, n.number, (SELECT min(landed_at) FROM files f WHERE f.part = n.part AND f.number > n.number) AS due_at
+  FROM numbers n
+)
+SELECT format('part-{}-{:05d}.csv', part, number) AS file_name, due_at, due_at + INTERVAL 1 HOUR AS alarm_at, landed_at
+FROM due LEFT JOIN files USING (part, number)
+WHERE (landed_at IS NULL OR landed_at > due_at + INTERVAL 1 HOUR)
+  AND (SELECT max(landed_at) FROM campaign_feed) >= due_at + INTERVAL 1 HOUR"""
+
+DAILY_REPORT_HISTORY_SQL = f"""WITH kept AS (
+  SELECT campaign, conversion, spend, CAST(min(landed_at) AS DATE) AS day
+  FROM (SELECT * REPLACE (CAST(previous_spend AS DECIMAL(10,0)) AS previous_spend, CAST(spend AS DECIMAL(10,0)) AS spend)
+        FROM campaign_feed)
+  GROUP BY customer, last_purchase, previous_spend, mens, womens, customer_location, newbie, channel, campaign, conversion, spend
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(landed_at AS DATE)), max(CAST(landed_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS report_date
+  FROM campaign_feed
+)
+SELECT report_date, campaign, count(*) FILTER (WHERE day = report_date) AS new_conversions, count(*) AS conversions,
+       {mean_4('spend')} AS average_spend
+FROM days JOIN kept ON day <= report_date WHERE conversion = 1 GROUP BY report_date, campaign"""
+
 REFERENCE_SQL = {
+    "daily_report_history": DAILY_REPORT_HISTORY_SQL,
+    "overdue_feed_files": OVERDUE_FEED_FILES_SQL,
+    "attributed_spend": ATTRIBUTED_SPEND_SQL,
+    "feed_drift": FEED_DRIFT_SQL,
+    "previous_contact": PREVIOUS_CONTACT_SQL,
     "prepare_campaigns": PREPARE_CAMPAIGNS_SQL,
     "campaign_table_count": CAMPAIGN_TABLE_COUNT_SQL,
     "campaign_report_job": CAMPAIGN_REPORT_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -13,7 +15,8 @@ def file_inventory(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     or ``.`` included. No content is read. Files in subfolders are left out.
     """
     jvm = spark.sparkContext._jvm
-    found = jvm.org.apache.hadoop.fs.Path(folder, pattern)
+    literal = re.sub(r"([\\\[\]{}*?^])", r"\\\1", folder)  # only names are matched
+    found = jvm.org.apache.hadoop.fs.Path(literal, pattern)
     entries = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or []
     rows = [(e.getPath().toString(), e.getLen(), e.getModificationTime()) for e in entries if e.isFile()]
     return (spark.createDataFrame(rows, "path string, size long, millis long")

@@ -24,10 +24,11 @@ def landed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table as a stream of its rows, those of new part files included."""
+    """A landed table as a stream of its rows, those of new part files included,
+    however old a late file's date is."""
     schema = landed_table(spark, folder, name).schema
     # Spark streams a table that is a single file only when a pattern names it.
-    return spark.readStream.schema(schema).parquet(landed_path(folder, f"[{name[0]}]{name[1:]}"))
+    return spark.readStream.schema(schema).option("maxFileAge", "40000d").parquet(landed_path(folder, f"[{name[0]}]{name[1:]}"))
 
 
 @dataclass(frozen=True)

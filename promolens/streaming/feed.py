@@ -127,6 +127,19 @@ def clean_feed(sdf: DataFrame) -> DataFrame:
                          "customer_location", LOCATION_RECODE)
 
 
+def clean_feed_within(sdf: DataFrame, limit: str = "30 days") -> DataFrame:
+    """The same cleaning with a state that stops growing, and ``landed_at`` kept.
+
+    A row is remembered until the feed has moved on by ``limit`` after it
+    landed. A repeat within that time is dropped; a later one counts as new.
+    Choose a limit longer than any file is late: rows that land with an older
+    date than the feed's newest less ``limit`` are left out, and Spark counts
+    them in the query's progress (``numRowsDroppedByWatermark``).
+    """
+    held = sdf.select(*FEED_COLUMNS, "landed_at").withWatermark("landed_at", limit)
+    return recode_values(held.dropDuplicatesWithinWatermark(FEED_COLUMNS), "customer_location", LOCATION_RECODE)
+
+
 def write_latest(output: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing each batch's complete result to
     ``<output>/batch=<id>``; a replayed batch rewrites its own folder."""

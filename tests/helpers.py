@@ -11,7 +11,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):
-        return round(v, 9)
+        return round(v, 9) if abs(v) < 1000 else float(f"{v:.12g}")  # sums differ in their last digits
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
