@@ -4,7 +4,8 @@ The encoder takes the longest piece at each position and keeps it when the
 boundary to the piece before it survives re-merging; otherwise it tries the
 next shorter piece, and steps back when none fits. Positions from which the
 text cannot be continued are remembered in a bit field, so each is tried once.
-The result is the one that merging pairs in order of priority gives.
+The result is the one that merging pairs in order of priority gives. Words after
+two or more spaces are merged in that order, as runs of spaces tie.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -119,16 +121,31 @@ class PieceEncoder(dict):
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours in order of priority, the leftmost first among equals."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                p = self.priority.get(parts[i] + parts[i + 1])
-                if p is not None and (best is None or p > best):
-                    best, at = p, i
-            if at < 0:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts, end = list(text), len(text)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if after[left] < end:
+                joined = parts[left] + parts[after[left]]
+                if joined in self.priority:
+                    heappush(waiting, (-self.priority[joined], left, joined))
+
+        for left in range(end):
+            offer(left)
+        while waiting:
+            _, left, joined = heappop(waiting)
+            right = after[left]
+            if not parts[left] or right >= end or parts[left] + parts[right] != joined:
+                continue  # one of them has been merged since
+            parts[left], parts[right] = joined, ""
+            after[left] = after[right]
+            if after[left] < end:
+                before[after[left]] = left
+            offer(left)
+            if before[left] >= 0:
+                offer(before[left])
+        return [part for part in parts if part]
 
     def _parts(self, piece: str) -> tuple[str, str] | tuple[()] | None:
         """The two pieces whose merge gives this one; () for a character, None

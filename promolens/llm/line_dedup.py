@@ -54,9 +54,9 @@ def widespread_lines(lines: DataFrame, min_sites: int, brief_min_sites: int, pre
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
-                          min_sites: int = 5, brief_min_sites: int = 10) -> DataFrame:
+                          min_sites: int = 5, brief_min_sites: int = 10, into: str = "removed_lines") -> DataFrame:
     """The documents without lines that `min_sites` or more distinct sites
-    hold, plus `removed_lines`, their number in each document.
+    hold, plus the column `into`, their number in each document.
 
     Five sites suffice by default, as a passage that many documents share can
     lie mostly on one large site. Lines under BRIEF_CHARS characters must be on
@@ -65,7 +65,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     A removed line stays in the document of the smallest key that has it, at
     its first place. Lines without a word are kept. A null text stays null.
     Rows with equal key and text share one result; keys may be null. All other
-    columns stay as they are, but an incoming `removed_lines` is replaced.
+    columns stay as they are, but an incoming one named `into` is replaced.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(ROW)).select(
         ROW, F.col(f"{ROW}.{key}").alias("key"), F.col(f"{ROW}.{site}").cast("string").alias("site"),
@@ -86,4 +86,4 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     cut = joined.select(ROW, F.when(F.size("out") > 0, kept).otherwise(F.col("text")).alias("new"),
                         F.when(F.size("out") > 0, F.size("out")).otherwise(F.lit(0)).alias("n"))
     return cut.select(*[F.col("new").alias(c) if c == text else F.col(f"{ROW}.`{c}`").alias(c)
-                        for c in docs.columns if c != "removed_lines"], F.col("n").alias("removed_lines"))
+                        for c in docs.columns if c != into], F.col("n").alias(into))

@@ -115,6 +115,16 @@ def test_tokens_equal_the_libraries(spark, odd):
         assert r.n_bytes == len(text[r.doc_id].encode())
 
 
+def test_very_long_runs_of_spaces_and_letters_are_encoded_in_time():
+    from sentencepiece import SentencePieceProcessor
+
+    from promolens.llm.bpe import PieceEncoder
+    path = tokenizer("piece_bpe_32k.model")
+    encoder, library = PieceEncoder(open(path, "rb").read()), SentencePieceProcessor(model_file=path)
+    for text in (" " * 200_000 + "end", "a  " + "".join(random.Random(1).choices("abcdeé", k=200_000))):
+        assert encoder.encode(text).tolist() == library.encode(text)
+
+
 def test_fingerprints_and_links_equal_brute_force(spark):
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(60)]
