@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that its predecessor kept and the
 folder of landed tables. All but the last return documents with the columns
-they came with. `run` writes each stage's result under spark.checkpoint.dir, so
+they came with, whatever their names. Empty tables pass through all stages, and
+repeated rows are treated alike. `run` writes each stage's result under spark.checkpoint.dir, so
 a lost executor never repeats more than one stage.
 """
 
@@ -17,15 +18,24 @@ from promolens.llm.queries import tokenizer
 from promolens.workspace import fresh_dir
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no learned language: null ones and those without letters."""
-    known = language_id.identify_languages(docs, language_id.train(docs))
-    return known.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    lang, score = _new_name(docs, "predicted"), _new_name(docs, "predicted_score")
+    known = language_id.identify_languages(docs, language_id.train(docs), into=(lang, score))
+    return known.where(F.col(lang) != language_id.UNKNOWN).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources share and bring `n_chars` up to date."""
-    cut = line_dedup.remove_repeated_lines(docs)
+    cut = line_dedup.remove_repeated_lines(docs, into=_new_name(docs, "lines_removed"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
