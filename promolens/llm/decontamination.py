@@ -10,46 +10,62 @@ shingle by shingle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from promolens.llm.words import run_hashes
 
 SHINGLE_WORDS = 5
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _hashes(words: Column, lengths: list[int]) -> Column:
+    """Distinct hashes of all runs of these many words."""
+    return F.array_distinct(F.concat(*[run_hashes(words, n) for n in lengths]))
 
 
 def _worded(rows: DataFrame, text: str = "text") -> DataFrame:
-    """Add `words`: lower-case runs of letters, marks and digits."""
-    parts = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    """Add `words`: lower-case runs of letters, marks and digits. In scripts
+    without spaces each character is a word."""
+    whole = F.lower(F.coalesce(F.col(text), F.lit("")))
+    apart = F.when(whole.rlike(UNSPACED), F.regexp_replace(whole, f"({UNSPACED})", " $1 ")).otherwise(whole)
+    parts = F.split(apart, r"[^\p{L}\p{M}\p{N}]+")
     return rows.withColumn("words", F.array_remove(parts, ""))
 
 
 def benchmark_shingles(benchmark: DataFrame, key: str, text: str, length: int, least: float) -> DataFrame:
     """`ref` and `item` (key) of each benchmark text, its distinct `shingles` as hashes, `size` and the MinHash
-    `sample`. Items shorter than a shingle hold nothing to find."""
+    `sample`. An item shorter than a shingle is one of its own `length`. Items without a word hold nothing to find."""
     rows = _worded(benchmark.select(F.col(key).alias("item"), F.col(text).alias("text")).distinct())
-    rows = rows.select("item", F.xxhash64("item", "text").alias("ref"), "words")
-    rows = rows.withColumn("shingles", F.sort_array(F.array_distinct(run_hashes(F.col("words"), length))))
+    rows = rows.select("item", F.xxhash64("item", "text").alias("ref"), "words").withColumn(
+        "length", F.least(F.size("words"), F.lit(length)))
+    own = F.coalesce(*[F.when(F.col("length") == n, run_hashes(F.col("words"), n)) for n in range(length, 0, -1)],
+                     F.array().cast("array<long>"))
+    rows = rows.withColumn("shingles", F.sort_array(F.array_distinct(own)))
     rows = rows.where(F.size("shingles") > 0).withColumn("size", F.size("shingles"))
     # items of one partition: sizes that may lack equally many shingles
     lacking = F.floor(F.col("size") * (1 - least) + 1e-9).cast("int")
-    return rows.select("ref", "item", "shingles", "size", F.slice("shingles", 1, lacking + 1).alias("sample"))
+    return rows.select("ref", "item", "length", "shingles", "size", F.slice("shingles", 1, lacking + 1).alias("sample"))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                     item_key: str = "item_id", item_text: str = "text", length: int = SHINGLE_WORDS,
-                    least: float = 0.8) -> DataFrame:
+                    least: float = 0.8, min_words: int = 1) -> DataFrame:
     """One row per document and benchmark item that it contains: their keys,
     `shared` and `size` (shingles) and `containment`, at least `least`.
 
-    Case and punctuation do not count. Null and short texts contain nothing.
+    Case and punctuation do not count. An item of fewer words than a shingle is
+    found where its words stand in a row; such short items recur by chance, and
+    `min_words` leaves them out. Null and empty texts contain nothing.
     Rows with a null key on either side are compared too; repeated rows with
     equal keys and texts give one row. Whole texts are compared.
     """
-    items = benchmark_shingles(benchmark, item_key, item_text, length, least).checkpoint()
+    items = benchmark_shingles(benchmark, item_key, item_text, length, least).where(
+        F.col("length") >= min(min_words, length)).checkpoint()
+    lengths = sorted(r[0] for r in items.select("length").distinct().collect()) or [length]  # at most `length` numbers
     sampled = items.select("ref", "size", F.explode("sample").alias("hash"))
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     hashed = (_worded(rows).select("doc", F.xxhash64("text").alias("digest"), "words")
-              .withColumn("hashes", F.array_distinct(run_hashes(F.col("words"), length)))
+              .withColumn("hashes", _hashes(F.col("words"), lengths))
               .select("doc", "digest", F.size("hashes").alias("held"), "hashes")
               # explode() would have the optimizer compute the hashes once more, to filter empty ones
               .select("doc", "digest", "held", F.explode_outer("hashes").alias("hash")))
@@ -59,7 +75,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         found.withColumnRenamed("doc", "d").withColumnRenamed("digest", "g"),
         F.col("doc").eqNullSafe(F.col("d")) & (F.col("digest") == F.col("g")))
     held = (_worded(again).select("doc", "words", "found").distinct()
-            .withColumn("hashes", F.array_distinct(run_hashes(F.col("words"), length)))
+            .withColumn("hashes", _hashes(F.col("words"), lengths))
             .select("doc", "hashes", F.explode_outer("found").alias("ref")))
     shared = F.size(F.array_intersect("hashes", "shingles"))
     return (held.join(items.select("ref", "item", "shingles", "size"), "ref").withColumn("shared", shared)

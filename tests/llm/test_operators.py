@@ -187,6 +187,29 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert set(found) == {(0, 0), (1, 2)} and found[0, 0] == 1.0 and 0.8 <= found[1, 2] < 1
 
 
+def test_benchmark_search_equals_brute_force(spark):
+    """Items of any length, also in a script without spaces."""
+    rng = random.Random(8)
+    items = [" ".join(rng.choices(WORDS, k=n)) for n in (1, 2, 3, 4, 4, 5, 6, 9, 15)] + ["", None, "今天天气很好我们去", "好吗"]
+    texts = [" ".join(rng.choices(WORDS, k=rng.randrange(1, 40))) for _ in range(40)]
+    texts += [f"x {i} y" for i in items[6:9]] + ["他说今天天气很好我们去公园，好吗？", "天气好", None, ""]
+
+    def shingles(text, n):
+        words = re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}, len(words)
+
+    expected = set()
+    for i, item in enumerate(items):
+        n = min(5, shingles(item, 1)[1])
+        own = shingles(item, n)[0] if n else set()
+        expected |= {(d, i) for d, text in enumerate(texts) if own and len(own & shingles(text, n)[0]) >= 0.8 * len(own)}
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contained_items(table(spark, texts), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and found.count() == len(expected)
+    long_only = decontamination.contained_items(table(spark, texts), bench, min_words=5)
+    assert {(r.doc_id, r.item_id) for r in long_only.collect()} == {(d, i) for d, i in expected if i in (5, 6, 7, 8, 11)}
+
+
 def test_archive_gives_records_back(spark, scratch):
     html = {0: "é" * 600, 1: "é" * 600, 2: "short", 3: "short", 4: None, 5: "a\r\n\r\nb" * 300}
     pages = spark.createDataFrame([(k, f"http://a/{k}", v) for k, v in html.items()], "page_id long, url string, html string")
