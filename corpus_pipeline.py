@@ -47,8 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark; those without an id stay."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that contain an item of the benchmark; those without an id
+    stay. Items of fewer than five words would take clean documents with them."""
+    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), min_words=5)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
