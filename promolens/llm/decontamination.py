@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from promolens.llm.words import run_hashes
 
 SHINGLE_WORDS = 5
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Thai and Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF]"
 
 
 def _hashes(words: Column, lengths: list[int]) -> Column:
