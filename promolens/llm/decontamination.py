@@ -21,7 +21,8 @@ UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\
 
 def _hashes(words: Column, lengths: list[int]) -> Column:
     """Distinct hashes of all runs of these many words."""
-    return F.array_distinct(F.concat(*[run_hashes(words, n) for n in lengths]))
+    each = [run_hashes(words, n) for n in lengths]
+    return F.array_distinct(F.concat(*each) if len(each) > 1 else each[0])
 
 
 def _worded(rows: DataFrame, text: str = "text") -> DataFrame:
