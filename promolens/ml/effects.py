@@ -16,13 +16,13 @@ from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from promolens.functions.customers import SHARED_ACCOUNT
 from promolens.ml.features import SPEND_VALUE
 
-GUEST = 999999999999
 TRAITS = ("mens", "womens", "customer_location", "newbie", "channel")
 
 
-def discount_effect(campaigns: DataFrame, threshold: int = 15, folds: int = 2, shared_account: int = GUEST) -> DataFrame:
+def discount_effect(campaigns: DataFrame, threshold: int = 15, folds: int = 2, shared_account: int = SHARED_ACCOUNT) -> DataFrame:
     """Per row with a known outcome, discount and previous spend: ``high_chance``
     of a discount from ``threshold`` up, ``buy_low`` and ``buy_high`` (chance of
     buying under either), ``effect`` and ``corrected_effect``, whose mean

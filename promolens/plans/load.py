@@ -17,6 +17,7 @@ from promolens.plans.prepare import Published, publish_campaigns
 from promolens.schemas import DETAILS, RESULTS
 from promolens.sources.csv import read_csv_inferred, read_csv_strings, read_csv_typed
 from promolens.sources.inventory import file_inventory
+from promolens.sources.quarantine import quarantine
 
 # The exports as the source systems write them: money with cents.
 RAW_DETAILS = T.StructType([
@@ -58,6 +59,25 @@ def load_campaign_files(spark: SparkSession, landing: str, files: Mapping[str, s
         for s in details])
 
 
+def quarantine_exports(spark: SparkSession, exports: Mapping[str, str], out: str) -> DataFrame:
+    """Store each export's good records under ``out`` and return the malformed
+    ones of all exports, with the reason.
+
+    ``exports`` maps a source name (``web``, ``app``, ``results``) to the path of
+    its file or folder. The good records of a source, with the declared types,
+    are at ``<out>/<source>/malformed=false``, the others beside them. Columns:
+    ``source``, ``customer`` (null when unreadable), ``problem``,
+    ``column_name``, ``bad_value`` and ``raw_record``; repeats are kept.
+    """
+    set_aside = []
+    for source, path in exports.items():
+        schema = RESULTS if source == "results" else DETAILS
+        parts = quarantine(spark, path, schema, f"{out.rstrip('/')}/{source}")
+        set_aside.append(parts.bad.select(F.lit(source).alias("source"), F.col(schema.fieldNames()[0]).alias("customer"),
+                                          "problem", "column_name", "bad_value", "raw_record"))
+    return union_sources(set_aside)
+
+
 def prepare_from_exports(spark: SparkSession, web_path: str, app_path: str, results_path: str,
                          out_path: str, name: str = "campaigns") -> Published:
     """The preparation job from the CSV exports, read with inferred types.

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from promolens.ml import effects, features, models, what_if
+from promolens.ml import effects, features, halving, models, retrain, what_if
 from promolens.operators import (
-    attribution, audiences, contacts, drift, feed_files, quality, reports, runs, slices, spelling)
+    attribution, audiences, contacts, drift, feed_files, intervals, quality, reports, runs, slices, spelling)
 from promolens.operators.ranking import exact_auc, exact_quantiles
 from promolens.operators.transform import cast_money, preview, recode_values, union_sources
 from promolens.plans import prepare, report_history
@@ -256,6 +256,11 @@ def lower_discount_wins(spark: SparkSession, folder: str) -> DataFrame:
     return slices.lower_discount_wins(spelling.harmonize_spellings(campaigns(spark, folder)))
 
 
+def report_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rate and average spend per discount amount, with 95 % confidence intervals."""
+    return intervals.report_intervals(campaigns(spark, folder))
+
+
 def attributed_spend(spark: SparkSession, folder: str) -> DataFrame:
     """What customers really spent, split over channels and discounts, beside
     the total that counts it once per targeting record."""
@@ -390,6 +395,26 @@ def tune_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.tune(spark, train, validation, [models.FIRST, models.TUNED])
 
 
+def search_model_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight forest settings compared by successive halving over keyed folds."""
+    return halving.search_settings(spark, campaigns(spark, folder))
+
+
+def retrain_on_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain the first forest with the feed's earlier outcomes, and deploy
+    whichever model predicts the later ones better."""
+    rows, root = campaigns(spark, folder), fresh_dir(spark, "retraining")
+    train, _ = models.training_sets(rows, materialize=False)
+    current = models.save_model(models.fit(train, models.FIRST), f"{root}/current")
+    deployments = f"{root}/deployments"
+    retrain.deploy(spark, deployments, current)
+    # a file delivered again adds no rows; checkpointed, as the sampling of classes needs a repeatable scan
+    feed = cast_money(_sources(spark, folder).feed, prepare.MONEY_COLUMNS).groupBy(*FEED_COLUMNS).agg(
+        F.min("landed_at").alias("landed_at"))
+    feed = recode_values(feed, "customer_location", prepare.LOCATION_RECODE).checkpoint()
+    return retrain.retrain(spark, retrain.deployed_path(spark, deployments), rows, feed, root, deployments)
+
+
 def log_model_run(spark: SparkSession, folder: str) -> DataFrame:
     train, validation = models.training_sets(campaigns(spark, folder), materialize=False)
     root = stable_dir(spark, "runs", qualify(spark, folder))

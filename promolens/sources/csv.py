@@ -61,7 +61,7 @@ def header_columns(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
                    bind: str = "position", header: bool = True,
-                   multi_line: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
+                   multi_line: bool = True, mode: str = "PERMISSIVE", raw: str | None = None) -> DataFrame:
     """Read with a declared schema and no inference pass.
 
     ``bind="position"`` applies the schema to the columns in file order and
@@ -69,7 +69,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
     ``bind="name"`` orders the declared fields by the header's names (a
     column the schema does not declare is read as text) and checks that the
     header matches. A malformed value becomes null in ``PERMISSIVE`` mode and
-    raises in ``FAILFAST`` mode.
+    raises in ``FAILFAST`` mode. ``raw`` names a further column for the text of
+    malformed records, null for all others.
     """
     if bind == "name":
         declared = {f.name: f for f in schema.fields}
@@ -80,9 +81,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
         enforce = True
     else:
         raise ValueError(f"bind must be 'position' or 'name', not {bind!r}")
-    return (_reader(spark, sep, header, multi_line)
-            .option("enforceSchema", enforce).option("mode", mode)
-            .schema(schema).csv(path))
+    reader = _reader(spark, sep, header, multi_line).option("enforceSchema", enforce).option("mode", mode)
+    if raw:
+        schema = T.StructType([*schema.fields, T.StructField(raw, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", raw)
+    return reader.schema(schema).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str,
