@@ -15,8 +15,10 @@ from promolens.llm.words import run_hashes, trimmed, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Measures and the least upper bound of each: what is below it is never an outlier.
-MEASURES = {"symbol_share": 0.10, "repeat_share": 0.10, "dup_line_share": 0.30, "word_length": 12.0}
+#: Measures; how far above the median of its kind a text may always be; and how far
+#: a source's bound may lie above that of its language.
+MEASURES = {"symbol_share": (0.02, 0.15), "repeat_share": (0.10, 0.05), "dup_line_share": (0.30, 0.15),
+            "word_length": (1.5, 3.0)}
 
 
 def with_repeated_words(rows: DataFrame, items: str = "words", window: int = WINDOW) -> DataFrame:
@@ -59,18 +61,18 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     return rows.select(F.col("key").alias(key), "lang", "source", *[c.cast("long").alias(n) for n, c in counts.items()])
 
 
-def judge(measured: DataFrame, key: str = "doc_id", spread: float = 8.0, prior_docs: int = 200,
-          most_departure: float = 1.5) -> DataFrame:
+def judge(measured: DataFrame, key: str = "doc_id", spread: float = 8.0, prior_docs: int = 50) -> DataFrame:
     """Add `base_failed`, `failed` (names of the adaptive rules broken) and `kept`.
 
     base_failed: fewer than 20 words, or over 30 % of them in repeated windows.
     The adaptive rules look at documents that pass these: a measure fails above
-    its median plus `spread` times the distance from the lower quartile to it,
-    and never below its fixed floor in MEASURES. A source's bound is weighed
+    its median plus `spread` times the distance from the lower quartile to it, or
+    plus the first number in MEASURES if that is more. A source's bound is weighed
     with that of its language, which counts as `prior_docs` documents, and is at
-    most `most_departure` times it, so a source full of bad documents does not
-    set its own standard. This holds while most texts of a language are good
-    and much alike. Null languages and sources form groups of their own.
+    most the second number in MEASURES above it, so a source full of bad documents
+    does not set its own standard. This holds while most texts of a language are
+    good and much alike. Null languages and sources form groups of their own.
+    Repeated rows count, and are judged, each; other columns are left out.
     """
     share = lambda n, of: F.when(F.col(of) > 0, F.col(n) / F.col(of)).otherwise(F.lit(0.0))
     rows = measured.withColumn("base_failed", (F.col("n_words") < 20) | (
@@ -81,18 +83,18 @@ def judge(measured: DataFrame, key: str = "doc_id", spread: float = 8.0, prior_d
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]).checkpoint()
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
 
-    def reach(sketch: str) -> Column:
+    def reach(sketch: str, least: float) -> Column:
         low, middle = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.5))
-        return middle + spread * (middle - low)
+        return middle + F.greatest(F.lit(least), spread * (middle - low))
 
-    def bound(name: str, floor: float) -> Column:
-        common = F.greatest(F.lit(floor), reach(f"all_{name}"))
-        blended = (F.col("n") * reach(name) + prior_docs * common) / (F.col("n") + prior_docs)
-        return F.greatest(F.lit(floor), F.least(blended, most_departure * common)).alias(f"most_{name}")
+    def bound(name: str, least: float, room: float) -> Column:
+        common = reach(f"all_{name}", least)
+        blended = (F.col("n") * reach(name, least) + prior_docs * common) / (F.col("n") + prior_docs)
+        return F.least(blended, common + room).alias(f"most_{name}")
 
     bounds = (by_source.join(by_lang.withColumnRenamed("lang", "own"), F.col("lang").eqNullSafe(F.col("own")))
               .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-                      *[bound(*m) for m in MEASURES.items()]))
+                      *[bound(name, *limits) for name, limits in MEASURES.items()]))
     joined = rows.join(bounds, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")),
                        "left")
     failed = F.array_compact(F.array(*[F.when(F.col(m) > F.col(f"most_{m}"), F.lit(m)) for m in MEASURES]))

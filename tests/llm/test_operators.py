@@ -99,6 +99,17 @@ def test_quality_bounds_withstand_many_bad_documents(spark):
         assert row.kept == (row.n_symbols < 300), row
 
 
+def test_quality_bounds_follow_the_language(spark):
+    """Word lengths made up for the test: ten letters are usual in one language, and too many in the other."""
+    usual = {"de": 10, "en": 5}
+    rows = [(i, lang, "web", 100, 100 * length + i % 40, 0, 0, 0, 10) for i, (lang, length) in enumerate(
+        [(lang, length) for lang, length in usual.items() for _ in range(200)] + [("en", 10)] * 20)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, n_words long, word_chars long, "
+                                           "n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+    for row in quality_rules.judge(measured).collect():
+        assert row.failed == ([] if row.doc_id < 400 else ["word_length"]) and row.kept == (row.doc_id < 400)
+
+
 def test_tokens_equal_the_libraries(spark, odd):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
