@@ -12,14 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Suffixes of two labels under which names are registered; others have one label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
-                      "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
-LEVELS = ("host", "domain", "suffix")
+#: Second labels under which most countries register names, as in co.uk or com.sg.
+COUNTRY_SECOND_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "nom", "or", "org", "sch")
+#: Domains whose subdomains belong to different people.
+HOSTING_SUFFIXES = ("appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "firebaseapp.com", "github.io",
+                    "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "readthedocs.io", "vercel.app", "web.app",
+                    "wordpress.com")
+#: An IPv4 address, or an IPv6 address in brackets.
+ADDRESS = r"^(\d{1,3}(\.\d{1,3}){3}|\[.*\])$"
 
 
 def host_of(url: Column) -> Column:
@@ -33,14 +37,38 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, URL, 2), F.lit(""))
 
 
-def with_levels(rows: DataFrame) -> DataFrame:
-    """Add `domain`, the registered name of `host`, and its `suffix`."""
+def read_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """The rules of a public suffix list: one per line, `//` before comments.
+    Such a list has about ten thousand."""
+    lines = spark.read.text(path).select(F.lower(F.regexp_extract("value", r"^\s*(\S+)", 1)).alias("rule"))
+    return [r.rule for r in lines.where("rule != '' and not startswith(rule, '//')").distinct().collect()]
+
+
+def with_levels(rows: DataFrame, suffixes: Sequence[str] | None = None) -> DataFrame:
+    """Add `domain`, the registered name of `host`, and its `suffix`, under
+    which names are registered. A numeric address is its own domain and suffix.
+
+    `suffixes` are rules of the public suffix list, `*.` and `!` included; the
+    longest that fits counts, else the last label. Without them, the second labels
+    that are usual in countries and some hosting domains are known."""
     bare = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":\d*$", "")
-    suffix = F.when(F.substring_index(bare, ".", -2).isin(*TWO_LABEL_SUFFIXES), F.lit(2)).otherwise(F.lit(1))
-    return (rows.withColumn("_labels", F.split(bare, r"\.")).withColumn("_n", suffix)
-            .withColumn("suffix", F.array_join(F.slice("_labels", -F.least("_n", F.size("_labels")), 2), "."))
-            .withColumn("domain", F.array_join(F.slice("_labels", -F.least(F.col("_n") + 1, F.size("_labels")), 3), "."))
-            .drop("_labels", "_n"))
+    tail = lambda n: F.substring_index(F.col("_bare"), ".", -n)
+    if suffixes is None:
+        country = F.substring_index(tail(2), ".", 1).isin(*COUNTRY_SECOND_LABELS) & (F.length(tail(1)) == 2)
+        length = F.when(country | tail(2).isin(*HOSTING_SUFFIXES), 2).otherwise(1)
+    else:
+        plain = [s for s in suffixes if s[:1] not in "*!"]
+        wild = [s[2:] for s in suffixes if s.startswith("*.")]
+        exceptions = [s[1:] for s in suffixes if s.startswith("!")]
+        longest = 1 + max([s.count(".") for s in suffixes], default=0)
+        fits = [F.when(tail(n).isin(exceptions), n - 1).when(
+            (F.size("_labels") >= n) & (tail(n).isin(plain) | tail(n - 1).isin(wild)), n) for n in range(longest, 1, -1)]
+        length = F.coalesce(*fits, F.lit(1))
+    last = lambda n: F.when(F.col("_bare").rlike(ADDRESS), F.col("_bare")).otherwise(
+        F.array_join(F.slice("_labels", -F.least(n, F.size("_labels")), F.least(n, F.size("_labels"))), "."))
+    return (rows.withColumn("_bare", bare).withColumn("_labels", F.split("_bare", r"\.")).withColumn("_n", length)
+            .withColumn("suffix", last(F.col("_n"))).withColumn("domain", last(F.col("_n") + 1))
+            .drop("_bare", "_labels", "_n"))
 
 
 def rule_for(rules: Sequence[tuple[str, str]]) -> Column:
@@ -58,7 +86,8 @@ def rule_for(rules: Sequence[tuple[str, str]]) -> Column:
     return F.greatest(*fits, none) if fits else none
 
 
-def reputations(outcomes: DataFrame, hosts: DataFrame, least_strength: float = 2.0) -> DataFrame:
+def reputations(outcomes: DataFrame, hosts: DataFrame, least_strength: float = 2.0,
+                suffixes: Sequence[str] | None = None) -> DataFrame:
     """For each host of `outcomes` (`host` and `bad`, 0 or 1) and of `hosts`
     (`host`): the beta posterior `a`, `b` of its rate of bad pages, given the
     levels above it.
@@ -68,7 +97,7 @@ def reputations(outcomes: DataFrame, hosts: DataFrame, least_strength: float = 2
     labelled page of its own, it is worth no more than is known of the level above."""
     labelled = outcomes.where(F.col("bad").isNotNull()).select("host", F.lit(1).alias("n"), F.col("bad").alias("s"))
     asked = hosts.select("host", F.lit(0).alias("n"), F.lit(0).alias("s"))
-    counts = with_levels(labelled.union(asked).groupBy("host").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))).checkpoint()
+    counts = with_levels(labelled.union(asked).groupBy("host").agg(F.sum("n").alias("n"), F.sum("s").alias("s")), suffixes).checkpoint()
     total = counts.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     prior = (total.s + 1) / (total.n + 2) if total.n else 0.5
     levels = counts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).withColumns(
@@ -98,7 +127,8 @@ def _strength() -> Column:
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = (), key: str = "page_id",
-                url: str = "url", most_bad: float = 0.5, deviations: float = 2.0) -> DataFrame:
+                url: str = "url", most_bad: float = 0.5, deviations: float = 2.0,
+                suffixes: Sequence[str] | None = None) -> DataFrame:
     """Each page's key, `host`, `path`, the `rule` that decides or null, the
     expected rate of bad pages on its host (`bad_rate`), the lower bound of it
     (`bad_at_least`) and the `verdict`, allow or block.
@@ -107,12 +137,12 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     verdict holds first. Without one, a page is blocked when the bound,
     `deviations` standard deviations below the mean, exceeds `most_bad`. Hosts
     without labels have the rate of their domain, else of its suffix, else of all
-    pages. Urls without a host are allowed. Repeated rows keep a verdict each;
+    pages; `suffixes` tells what a domain is (see `with_levels`). Urls without a host are allowed. Repeated rows keep a verdict each;
     other columns are left out.
     """
     parsed = pages.select(F.col(key).alias("key"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     seen = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
-    known = reputations(seen.where("host != ''"), parsed.where("host != ''")).withColumnRenamed("host", "known_host")
+    known = reputations(seen.where("host != ''"), parsed.where("host != ''"), suffixes=suffixes).withColumnRenamed("host", "known_host")
     size = F.col("a") + F.col("b")
     mean = F.col("a") / size
     judged = (parsed.join(known, F.col("host") == F.col("known_host"), "left").withColumn("bad_rate", mean)

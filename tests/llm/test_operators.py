@@ -180,6 +180,19 @@ def test_hosts_without_labels_are_judged_by_the_levels_above(spark):
     assert {r.host: r.verdict for r in got} == expected and all(0 < r.bad_rate < 1 for r in got)
 
 
+def test_registered_domains(spark, tmp_path):
+    expected = {"shop.foo.com.sg": "foo.com.sg", "a.github.io": "a.github.io", "10.0.0.1": "10.0.0.1", "[::1]:80": "[::1]",
+                "me@www.example.com:8080": "example.com", "a.b.co.uk": "b.co.uk", "localhost": "localhost", "co.uk": "co.uk", "": ""}
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r.host: r.domain for r in url_reputation.with_levels(hosts).collect()} == expected
+    (tmp_path / "list").write_text("// made up for the test\ncom\nuk\nco.uk\n*.ck\n!www.ck\n\na.b.example.com\n")
+    rules = url_reputation.read_suffixes(spark, str(tmp_path / "list"))
+    expected = {"x.y.co.uk": "y.co.uk", "x.y.z.ck": "y.z.ck", "x.www.ck": "www.ck", "p.q.a.b.example.com": "q.a.b.example.com",
+                "b.example.com": "example.com", "x.foo.org": "foo.org", "1.2.3.4": "1.2.3.4"}
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r.host: r.domain for r in url_reputation.with_levels(hosts, rules).collect()} == expected
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 4 != 2"))
