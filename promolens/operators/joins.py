@@ -12,7 +12,7 @@ decides how a key is spread, never whether it matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 _KEY = "_hot_key"
 _SALTS = "_hot_salts"
@@ -98,20 +98,25 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     split_left = is_hot & F.col(_SPLIT_LEFT)
     split_right = is_hot & ~F.col(_SPLIT_LEFT)
     every_salt = F.sequence(F.lit(0), F.col(_SALTS) - 1)
-    one_salt = F.array(F.floor(F.rand(seed) * F.col(_SALTS)).cast("int"))
     salt_zero = F.array(F.lit(0))
 
+    def one_salt(side: DataFrame) -> Column:
+        # From the row itself, so that a task repeated after a lost executor
+        # draws the same salts. Maps have no hash.
+        row = [F.col(f"`{c}`") for c, kind in side.dtypes if "map<" not in kind]
+        return F.array(F.pmod(F.xxhash64(*row), F.col(_SALTS)).cast("int"))
+
     # The heavy side of a hot key draws one salt per row; the light side is
     # copied to every salt. The hot-key table derives from both inputs, so
     # columns are referred to by their (distinct) names.
     lf = (left.join(hot, F.col(left_key) == F.col(_KEY), "left")
           .select(*left.columns,
-                  F.explode(F.when(split_left, one_salt).when(split_right, every_salt)
+                  F.explode(F.when(split_left, one_salt(left)).when(split_right, every_salt)
                             .otherwise(salt_zero)).alias(_SALT + "_l"),
                   F.coalesce(split_right, F.lit(False)).alias(_COPY)))
     rt = (right.join(hot, F.col(right_key) == F.col(_KEY), "left")
           .select(*right.columns,
-                  F.explode(F.when(split_left, every_salt).when(split_right, one_salt)
+                  F.explode(F.when(split_left, every_salt).when(split_right, one_salt(right))
                             .otherwise(salt_zero)).alias(_SALT + "_r"),
                   F.lit(True).alias(_MATCH)))
 

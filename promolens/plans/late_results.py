@@ -11,6 +11,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from promolens.operators.joins import left_join
 from promolens.plans.prepare import prepare_campaigns, store
 from promolens.schemas import FEED_COLUMNS
 from promolens.sources.tables import read_table, register_table
@@ -24,15 +25,18 @@ def merge_late_results(published: DataFrame, web: DataFrame, app: DataFrame, res
     Merging a delivery again changes no row. Late results of customers without
     details add nothing.
     """
-    customers = late.select(F.col("customer_id").alias("_late")).distinct()
+    customers = late.select(F.col("customer_id").alias("_late")).distinct().withColumn("_named", F.lit(True))
+
+    def marked(df: DataFrame, key: str = "customer") -> DataFrame:
+        return left_join(df, customers, key, "_late")  # spreads customers with very many rows
 
     def of_late(df: DataFrame, key: str = "customer") -> DataFrame:
-        return df.join(customers, F.col(key) == F.col("_late"), "left_semi")
+        return marked(df, key).where("_named").drop("_named")
 
-    published = published.select(*FEED_COLUMNS)
-    untouched = published.join(customers, F.col("customer") == F.col("_late"), "left_anti")
+    published = marked(published.select(*FEED_COLUMNS))
+    untouched = published.where(F.col("_named").isNull()).drop("_named")
     renewed = prepare_campaigns(of_late(web), of_late(app), of_late(results, "customer_id")).select(*FEED_COLUMNS)
-    before = of_late(published).distinct().select(
+    before = published.where("_named").drop("_named").distinct().select(
         *[F.col(c).alias(f"_{c}") for c in FEED_COLUMNS], F.lit(True).alias("_held"))
     same_row = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FEED_COLUMNS])
     return untouched.withColumn("revised", F.lit(False)).unionByName(

@@ -16,7 +16,10 @@ def check_not_input(df: DataFrame, path: str) -> None:
     has been read.
     """
     target = qualify(df.sparkSession, path)
-    for source in df.inputFiles():
+    files = df.inputFiles()
+    folders = {source.rpartition("/")[0] for source in files}
+    beside = {f for f in folders if is_inside(target, unquote(f))}  # may hold the target as a single file
+    for source in folders | {f for f in files if f.rpartition("/")[0] in beside}:
         if is_inside(unquote(source), target):  # Spark reports its inputs as encoded addresses
             raise ValueError(f"output location {path} is also an input of the plan ({source})")
 
