@@ -35,22 +35,36 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, brief_min_sites: int, precision: int = 12) -> DataFrame:
-    """Digest (`l1`, `l2`) and `first` place of each line on `min_sites` or more
+    """Digest (`l1`, `l2`), `first` place and number of `places` of each line on `min_sites` or more
     distinct sites; brief lines need `brief_min_sites` too. Null sites do not count."""
     error = 3 * 1.04 / 2 ** (precision / 2)  # three standard errors of the sketch
     needed = F.when(F.max("brief"), max(min_sites, brief_min_sites)).otherwise(min_sites)
     spread = (lines.where("worded").groupBy("l1", "l2")
               .agg(F.hll_sketch_agg("site", F.lit(precision)).alias("sites"), F.min(F.struct("key", "t1", "at")).alias("first"),
-                   needed.alias("needed"))
-              .select("l1", "l2", "first", "needed", F.hll_sketch_estimate("sites").alias("estimate"))
+                   F.count("*").alias("places"), needed.alias("needed"))
+              .select("l1", "l2", "first", "places", "needed", F.hll_sketch_estimate("sites").alias("estimate"))
               .where(F.col("estimate") >= F.floor(F.col("needed") * (1 - error))).checkpoint())
     clear = F.col("estimate") > F.col("needed") * (1 + error)
     near = spread.where(~clear)
-    exact = (lines.join(near.select("l1", "l2", "needed"), ["l1", "l2"]).where(F.col("site").isNotNull())
+    exact = (find_lines(lines.where(F.col("site").isNotNull()), near.select("l1", "l2", "places", "needed"), "inner")
              .select("l1", "l2", "needed", "site").distinct().groupBy("l1", "l2", "needed").count()
              .where(F.col("count") >= F.col("needed")))
-    return spread.where(clear).select("l1", "l2", "first").union(
-        near.join(exact, ["l1", "l2"], "left_semi").select("l1", "l2", "first"))
+    return spread.where(clear).select("l1", "l2", "first", "places").union(
+        near.join(exact, ["l1", "l2"], "left_semi").select("l1", "l2", "first", "places"))
+
+
+def find_lines(lines: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join the lines to `found`, some of them by digest with their number of
+    `places`. The places of a very common line are spread over many tasks."""
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (found.agg(F.sum("places")).first()[0] or 0) // partitions + 1
+    spread = found.withColumn("tasks", F.ceil(F.col("places") / share).cast("int"))
+    # fewer lines than there are partitions can exceed the share
+    common = spread.where("tasks > 1").select(F.col("l1").alias("c1"), F.col("l2").alias("c2"), "tasks")
+    dealt = (lines.join(F.broadcast(common), (F.col("l1") == F.col("c1")) & (F.col("l2") == F.col("c2")), "left")
+             .withColumn("task", F.pmod(F.hash("key", "t1", "at"), F.coalesce("tasks", F.lit(1)))).drop("c1", "c2", "tasks"))
+    copied = spread.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks", "places")
+    return dealt.join(copied, ["l1", "l2", "task"], how)
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
@@ -71,9 +85,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         ROW, F.col(f"{ROW}.{key}").alias("key"), F.col(f"{ROW}.{site}").cast("string").alias("site"),
         F.col(f"{ROW}.{text}").alias("text")).select("*", *_digest(F.col("text"), ("t1", "t2")))
     lines = _lines(rows)
-    found = widespread_lines(lines, min_sites, brief_min_sites).select(F.col("l1").alias("f1"), F.col("l2").alias("f2"), "first")
+    found = widespread_lines(lines, min_sites, brief_min_sites).checkpoint()
     here = F.struct("key", "t1", "at")
-    marked = lines.join(found, (F.col("l1") == F.col("f1")) & (F.col("l2") == F.col("f2")), "left").select(
+    marked = find_lines(lines, found, "left").select(
         F.col("key").alias("k"), F.col("t1").alias("k1"), F.col("t2").alias("k2"), "at",
         (F.col("first").isNotNull() & ~F.col("first").eqNullSafe(here)).alias("goes"))
     goes = (marked.groupBy("k", "k1", "k2").agg(F.collect_set(F.when(F.col("goes"), F.col("at"))).alias("out"))
