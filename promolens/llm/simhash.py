@@ -15,10 +15,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from promolens.llm.arrow import by_bytes
 from promolens.llm.components import connected_components
+from promolens.operators.joins import left_join
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -76,36 +77,71 @@ def chains(max_bits: int, segments: int, chain: int) -> tuple[list[tuple[int, in
     return masks, flips
 
 
+def _each(rows: list[tuple[int, ...]], names: list[str]) -> Column:
+    """One output row for each of the given rows of numbers."""
+    return F.explode(F.array(*[F.struct(*[F.lit(v).cast("long").alias(n) for n, v in zip(names, row)]) for row in rows]))
+
+
+def _parts(distinct: DataFrame, masks: list[tuple[int, int]]) -> DataFrame:
+    """`a`, `a_bits` and each chain (`at`) of every fingerprint with its bits there (`part`)."""
+    return (distinct.select("node", "bits", _each(masks, ["at", "mask"]).alias("c"))
+            .select(F.col("node").alias("a"), F.col("bits").alias("a_bits"), "c.at",
+                    F.col("bits").bitwiseAND(F.col("c.mask")).alias("part")))
+
+
+def _near(max_bits: int) -> Column:
+    return F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= max_bits
+
+
+def centre_links(distinct: DataFrame, max_bits: int = 4, segments: int = 5, chain: int = 2) -> DataFrame:
+    """Pairs `a`, `b` of near fingerprints, as `fingerprint_links` has them, but
+    only those with the smallest `b` that shares a chain with `a`: at most one
+    for each chain, however large a group is."""
+    parts = _parts(distinct, chains(max_bits, segments, chain)[0])
+    centres = parts.groupBy("at", "part").agg(F.min(F.struct("a", "a_bits")).alias("centre"), F.count("*").alias("n"))
+    centres = centres.where("n > 1").select(F.col("at").alias("c_at"), F.col("part").alias("c_part"),
+                                            F.col("centre.a").alias("b"), F.col("centre.a_bits").alias("b_bits"))
+    return (parts.join(centres, (F.col("at") == F.col("c_at")) & (F.col("part") == F.col("c_part"))
+                       & (F.col("a") != F.col("b")) & _near(max_bits)).select("a", "b"))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = 4, segments: int = 5, chain: int = 2) -> DataFrame:
     """Pairs `a`, `b` of the `node` values of distinct `bits` that differ in at
-    most `max_bits` bits. A longer `chain` makes fewer candidates of more rows:
-    two segments suit up to about a billion fingerprints, three more."""
+    most `max_bits` bits; fingerprints of one `node` make no pair. A longer
+    `chain` makes fewer candidates of more rows: two segments suit up to about a
+    billion fingerprints, three more."""
     masks, flips = chains(max_bits, segments, chain)
-    table = lambda rows, names: F.explode(F.array(*[F.struct(*[F.lit(v).cast("long").alias(n) for n, v in
-                                                               zip(names, row)]) for row in rows]))
-    left = (distinct.select("node", "bits", table(masks, ["at", "mask"]).alias("c"))
-            .select(F.col("node").alias("a"), F.col("bits").alias("a_bits"), "c.at",
-                    F.col("bits").bitwiseAND(F.col("c.mask")).alias("part")))
-    right = (distinct.select("node", "bits", table(flips, ["at", "mask", "flip"]).alias("c"))
+    left = _parts(distinct, masks)
+    right = (distinct.select("node", "bits", _each(flips, ["at", "mask", "flip"]).alias("c"))
              .select(F.col("node").alias("b"), F.col("bits").alias("b_bits"), "c.at",
                      F.col("bits").bitwiseXOR(F.col("c.flip")).bitwiseAND(F.col("c.mask")).alias("part")))
-    near = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= max_bits
     return (left.join(right, (left["at"] == right["at"]) & (left["part"] == right["part"])
-                      & (F.col("a_bits") < F.col("b_bits")) & near).select("a", "b"))
+                      & (F.col("a_bits") < F.col("b_bits")) & (F.col("a") != F.col("b"))
+                      & _near(max_bits)).select("a", "b"))
+
+
+def _grouped(distinct: DataFrame, reached: DataFrame) -> DataFrame:
+    """`bits` with the component of their node as the new `node`."""
+    reached = reached.withColumnRenamed("node", "member")
+    return (distinct.join(reached, F.col("node") == F.col("member"), "left")
+            .select("bits", F.coalesce("component", "node").alias("node")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4,
-                    max_bits: int = 4) -> DataFrame:
+                    max_bits: int = 4, segments: int = 5, chain: int = 2) -> DataFrame:
     """Each row's key (long), `bits` and `component`, the smallest key that its
     fingerprint reaches over links of at most `max_bits` bits.
 
     Texts without a word, null ones included, have the fingerprint 0 and are
     linked like any other. Equal fingerprints are joined as one, so copies of a
-    text cost nothing; repeated keys keep a row each.
+    text cost nothing; repeated keys keep a row each. Most of a large group hangs
+    together by links with its centres, so that only pairs between such parts
+    are looked for. `segments` and `chain` are those of `fingerprint_links`.
     """
     marked = fingerprints(docs, key, text, shingle_words).checkpoint()
     distinct = marked.groupBy("bits").agg(F.min(key).alias("node")).checkpoint()
-    reached = connected_components(fingerprint_links(distinct, max_bits))
-    groups = (distinct.join(reached, "node", "left")
-              .select("bits", F.coalesce("component", "node").alias("component")))
-    return marked.join(groups, "bits").select(key, "bits", "component")
+    how = {"max_bits": max_bits, "segments": segments, "chain": chain}
+    parts = _grouped(distinct, connected_components(centre_links(distinct, **how))).checkpoint()
+    groups = _grouped(parts, connected_components(fingerprint_links(parts, **how)))
+    groups = groups.select(F.col("bits").alias("group_bits"), F.col("node").alias("component")).checkpoint()
+    return left_join(marked, groups, "bits", "group_bits").select(key, "bits", "component")
