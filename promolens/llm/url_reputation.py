@@ -14,6 +14,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from promolens.operators.joins import left_join
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: Second labels under which most countries register names, as in co.uk or com.sg.
@@ -142,10 +144,10 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     """
     parsed = pages.select(F.col(key).alias("key"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     seen = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
-    known = reputations(seen.where("host != ''"), parsed.where("host != ''"), suffixes=suffixes).withColumnRenamed("host", "known_host")
+    known = reputations(seen.where("host != ''"), parsed.where("host != ''"), suffixes=suffixes).withColumnRenamed("host", "known_host").checkpoint()
     size = F.col("a") + F.col("b")
     mean = F.col("a") / size
-    judged = (parsed.join(known, F.col("host") == F.col("known_host"), "left").withColumn("bad_rate", mean)
+    judged = (left_join(parsed, known, "host", "known_host").withColumn("bad_rate", mean)
               .withColumn("bad_at_least", F.greatest(F.lit(0.0), mean - deviations * F.sqrt(mean * (1 - mean) / (size + 1))))
               .withColumn("fit", rule_for(rules)))
     own = F.when(F.col("bad_at_least") > most_bad, "block").otherwise("allow")
