@@ -238,6 +238,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     (_blocks(docs, key, text).write.bucketBy(partitions, "block").option("path", fresh_dir(spark, "blocks"))
      .option("compression", "zstd").saveAsTable(table))
     blocks = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name: the files stay, and `blocks` reads them
     size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     buckets = max(partitions, size // BUCKET_TEXT)
     first = _ask(blocks, lambda b: [(DOCUMENT, b.documents()[1]), (SAMPLE, b.samples()[1])], buckets).checkpoint()
