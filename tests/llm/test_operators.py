@@ -76,6 +76,15 @@ def test_passages_mostly_on_one_large_site_go_and_chance_repeats_stay(spark):
     assert out == {i: (texts[i], 0) if i == 0 else (f"So it is.\nown {i}", 1) for i in range(25)}
 
 
+def test_a_common_line_is_spread_over_tasks(spark):
+    lines = spark.range(3000).select(
+        F.col("id").alias("key"), F.lit(0).alias("t1"), F.lit(0).alias("at"),
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("l1"), F.lit(0).alias("l2"))
+    found = spark.createDataFrame([(-1, 0, 1000)] + [(i, 0, 1) for i in range(1, 3000, 3)], "l1 long, l2 int, places long")
+    joined = line_dedup.find_lines(lines, found, "inner")
+    assert joined.count() == 2000 and joined.where("l1 = -1").select("task").distinct().count() >= 2
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [sentence(i, 30) + "\n" + sentence(i % 3, 12) + " #a*\n" + sentence(i % 3, 12) for i in range(8)]
     for row in quality_rules.measure(table(spark, texts)).collect():
@@ -151,6 +160,38 @@ def test_fingerprints_and_links_equal_brute_force(spark):
     assert simhash.fingerprint(text) == sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > 3)
 
 
+@pytest.mark.parametrize("max_bits, segments, chain", [(4, 5, 2), (7, 9, 3)])
+def test_groups_equal_brute_force(spark, max_bits, segments, chain):
+    rng = random.Random(6)
+    texts = []
+    for size in (1, 2, 5, 40, 90):
+        base = [f"w{rng.randrange(10 ** 6)}" for _ in range(120)]
+        for _ in range(size):
+            own = list(base)
+            for _ in range(rng.randrange(3)):
+                own[rng.randrange(120)] = "changed"
+            texts.append(" ".join(own))
+    texts += [None, "", texts[0]]
+    rng.shuffle(texts)
+    prints = [simhash.fingerprint(t) for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:  # the smallest number spreads over links until nothing changes
+        new = [min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= max_bits) for a in prints]
+        if new == group:
+            break
+        group = new
+    found = simhash.near_duplicates(table(spark, texts), max_bits=max_bits, segments=segments, chain=chain)
+    assert {r.doc_id: r.component for r in found.collect()} == dict(enumerate(group))
+
+
+def test_a_large_group_makes_few_links(spark):
+    flips = [0] + [1 << a | 1 << b for a, b in combinations(range(40), 2)]  # 781 fingerprints, two bits from one
+    distinct = spark.createDataFrame(list(enumerate(flips)), "node long, bits long")
+    links = simhash.centre_links(distinct)
+    assert links.count() <= 5 * len(flips)
+    assert {r.component for r in connected_components(links).collect()} == {0}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
