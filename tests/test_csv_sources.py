@@ -105,3 +105,18 @@ def test_file_inventory_lists_only_matching_top_level_files(spark, scratch):
     assert sizes == {"a.csv": 4, "b.txt": 5}
     only_csv = file_inventory(spark, str(scratch), "*.csv").collect()
     assert [r.path.rsplit("/", 1)[-1] for r in only_csv] == ["a.csv"]
+
+
+@pytest.mark.parametrize("field, parallel", [
+    ('"a, ""b"""', True), ('""', True), ('"two\nlines"', False), ('x"', False), ('x"",', False), ("a\rb", False)])
+def test_a_file_is_split_among_tasks_unless_a_field_may_span_lines(spark, scratch, field, parallel):
+    path = scratch / "export.csv"
+    path.write_text("id,note\n" + f"1,{field}\n" + "".join(f"{i},text\n" for i in range(2, 2000)), encoding="utf-8", newline="")
+    whole = csv.read_csv_strings(spark, str(path), multi_line=True).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        rows = csv.read_csv_strings(spark, str(path))
+        assert (rows.rdd.getNumPartitions() > 1) == parallel
+        assert sorted(rows.collect()) == sorted(whole) and len(whole) == 1999
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
