@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from promolens.operators.transform import conform_schema, union_sources
 from promolens.plans.prepare import Published, publish_campaigns
 from promolens.schemas import DETAILS, RESULTS
-from promolens.sources.csv import read_csv_inferred, read_csv_strings, read_csv_typed
+from promolens.sources.csv import has_plain_lines, read_csv_inferred, read_csv_strings, read_csv_typed
 from promolens.sources.inventory import file_inventory
 from promolens.sources.quarantine import quarantine
 
@@ -28,10 +28,10 @@ RAW_RESULTS = T.StructType([
     for f in RESULTS.fields])
 
 
-def inspect_export(spark: SparkSession, path: str) -> dict[str, list[tuple[str, str]]]:
+def inspect_export(spark: SparkSession, path: str, multi_line: bool | None = None) -> dict[str, list[tuple[str, str]]]:
     """Column names and types of an export read as text and with inference."""
-    as_text = read_csv_strings(spark, path)
-    inferred = read_csv_inferred(spark, path)
+    as_text = read_csv_strings(spark, path, multi_line=multi_line)
+    inferred = read_csv_inferred(spark, path, multi_line=multi_line)
     return {"text": as_text.dtypes, "inferred": inferred.dtypes}
 
 
@@ -51,9 +51,10 @@ def load_campaign_files(spark: SparkSession, landing: str, files: Mapping[str, s
     declared = {}
     for source, name in files.items():
         path = f"{landing.rstrip('/')}/{name}"
-        inspect_export(spark, path)
+        multi_line = not has_plain_lines(spark, path)
+        inspect_export(spark, path, multi_line)
         schema = RESULTS if source == "results" else DETAILS
-        declared[source] = read_csv_typed(spark, path, schema, bind="name")
+        declared[source] = read_csv_typed(spark, path, schema, bind="name", multi_line=multi_line)
     return union_sources([
         conform_schema(declared[s], DETAILS).select(F.lit(s).alias("source"), *DETAILS.fieldNames())
         for s in details])
