@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from promolens.sources.csv import NULL_TOKEN, header_columns, read_csv_strings, read_csv_typed
+from promolens.sources.csv import NULL_TOKEN, has_plain_lines, header_columns, read_csv_strings, read_csv_typed
 
 RAW = "_raw_record"
 
@@ -42,7 +42,8 @@ def quarantine(spark: SparkSession, path: str, schema: T.StructType, out: str, s
     parts together do not hold as many records as the file.
     """
     names = header_columns(spark, path, sep=sep)
-    parsed = read_csv_typed(spark, path, schema, sep=sep, bind="name", raw=RAW)
+    multi_line = not has_plain_lines(spark, path, sep)
+    parsed = read_csv_typed(spark, path, schema, sep=sep, bind="name", multi_line=multi_line, raw=RAW)
     (parsed.withColumn("malformed", F.col(RAW).isNotNull())
      .write.partitionBy("malformed").parquet(out))
     # the parts' columns are known, also when a part is empty
@@ -50,7 +51,7 @@ def quarantine(spark: SparkSession, path: str, schema: T.StructType, out: str, s
     good = stored.where(~F.col("malformed")).select(*names)
     bad = _explain(stored.where("malformed"), names, sep)
     counts = stored.agg(F.count_if(~F.col("malformed")).alias("good"), F.count_if("malformed").alias("bad")).first()
-    records = read_csv_strings(spark, path, sep=sep).count()
+    records = read_csv_strings(spark, path, sep=sep, multi_line=multi_line).count()
     if counts.good + counts.bad != records:
         raise ValueError(f"{path} has {records} records, but {counts.good} good and {counts.bad} malformed ones were stored")
     return Quarantined(good, bad, counts.good, counts.bad)
