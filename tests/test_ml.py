@@ -147,3 +147,19 @@ def test_random_split_over_a_stored_table_repeats(spark, data_dir):
     first = features.random_split(table).select("customer", "previous_spend", "side").collect()
     second = features.random_split(table).select("customer", "previous_spend", "side").collect()
     assert first == second
+
+
+def test_many_rows_are_learned_from_in_lots(spark):
+    rows = spark.range(6000).selectExpr(
+        "id AS customer", "cast(id % 4 AS decimal(10,0)) AS previous_spend", "1 AS mens", "0 AS womens",
+        "if(id % 3 = 0, null, 'Urban') AS customer_location", "0 AS newbie", "'Web' AS channel", "5 AS campaign",
+        "cast(id % 4 = 0 AS int) AS conversion")
+    lots = models.in_lots(rows, lots=100).persist()
+    keys = ["previous_spend", "customer_location", "conversion"]
+    counted = {tuple(r)[:3]: r[3] for r in rows.groupBy(*keys).agg(F.count("*").cast("double")).collect()}
+    weighed = {tuple(r)[:3]: r[3] for r in lots.groupBy(*keys).agg(F.round(F.sum("weight"), 6)).collect()}
+    assert weighed == counted
+    assert 100 <= lots.count() <= 100 + len(counted)
+    assert lots.agg(F.max("weight")).first()[0] <= 60
+    each = models.in_lots(rows, lots=6000)
+    assert each.count() == 6000 and each.where("weight = 1").count() == 6000
