@@ -4,30 +4,34 @@ which traits its predictions rest on."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from promolens.ml.features import INPUTS
 from promolens.ml.models import score
 from promolens.operators.ranking import exact_auc, exclusive_scan
 
 DISCOUNTS = (5, 10, 15, 20, 25)
-INPUTS = ("previous_spend", "mens", "womens", "customer_location", "newbie", "channel", "campaign")
+TRAITS = [c for c in INPUTS if c != "campaign"]
 
 
 def discount_response(model: PipelineModel, campaigns: DataFrame, discounts: Sequence[int] = DISCOUNTS) -> DataFrame:
     """Each row's probability of conversion at every discount, all else
     unchanged, and ``lowest_discount``, the smallest at which the model predicts
     a purchase (null when none does). Rows without a previous spend are left
-    out. One pass without a shuffle."""
-    rows = campaigns.where(F.col("previous_spend").isNotNull()).select(
-        "customer", F.col("campaign").alias("_stored"), "conversion", *INPUTS)
+    out. Customers alike in all traits are scored once."""
+    rows = campaigns.where(F.col("previous_spend").isNotNull())
+    kinds = rows.select(*TRAITS).distinct()
     for discount in discounts:
-        rows = (score(model, rows.withColumn("campaign", F.lit(discount)), rows.columns)
-                .withColumnRenamed("probability", f"probability_{discount}").drop("prediction"))
+        kinds = (score(model, kinds.withColumn("campaign", F.lit(discount)), kinds.columns)
+                 .withColumnRenamed("probability", f"probability_{discount}").drop("prediction"))
     wins = [F.when(F.col(f"probability_{d}") > 0.5, F.lit(d)) for d in sorted(discounts)]
-    return rows.select("customer", F.col("_stored").alias("campaign"), "conversion",
-                       *[f"probability_{d}" for d in discounts], F.coalesce(*wins).alias("lowest_discount"))
+    kinds = kinds.withColumn("lowest_discount", F.coalesce(*wins)).withColumnsRenamed({t: f"_{t}" for t in TRAITS})
+    same = reduce(Column.__and__, [F.col(t).eqNullSafe(F.col(f"_{t}")) for t in TRAITS])
+    return rows.join(kinds, same).select("customer", "campaign", "conversion",
+                                         *[f"probability_{d}" for d in discounts], "lowest_discount")
 
 
 def conversion_drivers(spark: SparkSession, model: PipelineModel, validation: DataFrame, seed: int = 2019) -> DataFrame:
