@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from promolens.ml.features import balance_classes, model_rows
-from promolens.ml.models import FIRST, ForestSettings, fit, load_model, save_model, score
+from promolens.ml.models import FIRST, ForestSettings, fit, load_model, save_model, score_alike
 from promolens.operators.ranking import exact_auc
 from promolens.schemas import CAMPAIGN_COLUMNS
 
@@ -63,7 +63,7 @@ def retrain(spark: SparkSession, current: str, campaigns: DataFrame, feed: DataF
     known = model_rows(campaigns).select(*CAMPAIGN_COLUMNS).unionByName(model_rows(early).select(*CAMPAIGN_COLUMNS))
     paths = {"current": current, "retrained": save_model(fit(balance_classes(known), settings), f"{root}/retrained")}
     held_out = model_rows(late)
-    results = {name: exact_auc(score(load_model(path), held_out), "conversion", "probability").first()
+    results = {name: exact_auc(score_alike(load_model(path), held_out), "conversion", "probability", "copies").first()
                for name, path in paths.items()}
     aucs = {name: r.auc for name, r in results.items()}
     best = "retrained" if aucs["retrained"] is not None and aucs["retrained"] > aucs["current"] else "current"

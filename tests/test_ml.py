@@ -163,3 +163,11 @@ def test_many_rows_are_learned_from_in_lots(spark):
     assert lots.agg(F.max("weight")).first()[0] <= 60
     each = models.in_lots(rows, lots=6000)
     assert each.count() == 6000 and each.where("weight = 1").count() == 6000
+
+
+def test_rows_scored_once_weigh_as_many_as_they_are(spark, data_dir):
+    train, validation = models.training_sets(queries.campaigns(spark, str(data_dir / "sf0.001")), materialize=False)
+    model, often = models.fit(train), validation.union(validation.where("mens = 1"))
+    once = models.score_alike(model, often)
+    assert once.count() < often.count() == once.agg(F.sum("copies")).first()[0]
+    assert models.evaluate(once, copies="copies") == pytest.approx(models.evaluate(models.score(model, often)))
