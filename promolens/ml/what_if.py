@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from promolens.ml.features import INPUTS
-from promolens.ml.models import score
+from promolens.ml.models import score, score_alike
 from promolens.operators.ranking import exact_auc, exclusive_scan
 
 DISCOUNTS = (5, 10, 15, 20, 25)
@@ -40,19 +40,19 @@ def conversion_drivers(spark: SparkSession, model: PipelineModel, validation: Da
 
     The rows are put in random order once, and a shuffled column takes its
     values from the next row in that order, the last row's from the first. So
-    every value is used once, and one join serves all columns.
+    every value is used once, and one join serves all columns. Rows that are
+    alike to the model are scored once per column.
     """
     rows = validation.select("conversion", F.struct(*INPUTS).alias("own"), F.rand(seed).alias("_random"),
                              F.lit(1).alias("_one"))
     placed = exclusive_scan(rows, [F.col("_random")], {"_place": ("sum", "_one")}, totals=True).checkpoint()
     following = placed.select(F.pmod(F.col("_place") - 1, F.col("_place_all")).alias("_place"), F.col("own").alias("other"))
-    scored = placed.join(following, "_place").select("conversion", "own", "other")
+    pairs = placed.join(following, "_place").select("conversion", "own", "other").checkpoint()
+    auc = {}
     for shuffled in ("", *INPUTS):
-        inputs = {c: F.col(f"other.{c}" if c == shuffled else f"own.{c}") for c in INPUTS}
-        scored = (score(model, scored.withColumns(inputs), scored.columns)
-                  .withColumnRenamed("probability", f"without_{shuffled}").drop("prediction"))
-    scored = scored.drop("own", "other").checkpoint()
-    auc = {c: exact_auc(scored, "conversion", f"without_{c}").first()["auc"] for c in ("", *INPUTS)}
+        inputs = [F.col(f"other.{c}" if c == shuffled else f"own.{c}").alias(c) for c in INPUTS]
+        scored = score_alike(model, pairs.select("conversion", *inputs))
+        auc[shuffled] = exact_auc(scored, "conversion", "probability", "copies").first()["auc"]
     base = auc.pop("")
     drops = {c: None if base is None else base - a for c, a in auc.items()}
     return spark.createDataFrame(
