@@ -91,3 +91,47 @@ def test_salted_join_property(spark):
         assert bag(salted) == bag(plain)
 
     check()
+
+
+def test_rows_are_grouped_in_the_tasks_of_the_join(spark):
+    """Equal rows of a heavy key have equal parts, and no second shuffle follows."""
+    left_rows, right_rows = _rows(5)
+    left = spark.createDataFrame([(k, tag[:2]) for k, tag in left_rows], "customer bigint, tag string")
+    right = spark.createDataFrame([(k, c) for k, c, _ in right_rows], "customer_id bigint, conversion int")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for hot_key_rows in (None, 4):
+            joined = left_join(left, right, "customer", "customer_id", hot_key_rows=hot_key_rows,
+                               sample_fraction=1.0, part="part")
+            found = joined.distinct().drop("part")
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 2
+            expected = left_join(left, right, "customer", "customer_id", hot_key_rows=None).distinct()
+            assert bag(found.collect()) == bag(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_matched_only_leaves_out_rows_without_a_match(spark):
+    left_rows, right_rows = _rows(6)
+    left = spark.createDataFrame(left_rows, "customer bigint, tag string")
+    right = spark.createDataFrame(right_rows, "customer_id bigint, conversion int, spend double")
+    expected = bag((k, tag, c, s) for k, tag in left_rows for r, c, s in right_rows if k is not None and k == r)
+    for hot_key_rows in (None, 4):
+        out = left_join(left, right, "customer", "customer_id", hot_key_rows=hot_key_rows, sample_fraction=1.0,
+                        matched_only=True)
+        assert bag(out.collect()) == expected
+
+
+def test_large_inputs_are_dealt_out_by_their_rows(spark, monkeypatch):
+    from promolens.operators import joins, transform
+
+    monkeypatch.setattr(transform, "TASK_ROWS", 7)
+    monkeypatch.setattr(joins, "TASK_ROWS", 7)
+    assert transform.deal_out(spark.range(71), 71, "id").rdd.getNumPartitions() == 11
+    left_rows, right_rows = _rows(7)
+    left = spark.createDataFrame(left_rows, "customer bigint, tag string")
+    right = spark.createDataFrame(right_rows, "customer_id bigint, conversion int, spend double")
+    plain = left_join(left, right, "customer", "customer_id", hot_key_rows=None)
+    assert bag(left_join(left, right, "customer", "customer_id").collect()) == bag(plain.collect())
