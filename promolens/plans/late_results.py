@@ -6,12 +6,10 @@ all their results so far; everyone else's rows are taken over as published.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from promolens.operators.joins import left_join
+from promolens.operators.transform import deal_out
 from promolens.plans.prepare import prepare_campaigns, store
 from promolens.schemas import FEED_COLUMNS
 from promolens.sources.tables import read_table, register_table
@@ -26,21 +24,16 @@ def merge_late_results(published: DataFrame, web: DataFrame, app: DataFrame, res
     details add nothing.
     """
     customers = late.select(F.col("customer_id").alias("_late")).distinct().withColumn("_named", F.lit(True))
-
-    def marked(df: DataFrame, key: str = "customer") -> DataFrame:
-        return left_join(df, customers, key, "_late")  # spreads customers with very many rows
-
-    def of_late(df: DataFrame, key: str = "customer") -> DataFrame:
-        return marked(df, key).where("_named").drop("_named")
-
-    published = marked(published.select(*FEED_COLUMNS))
-    untouched = published.where(F.col("_named").isNull()).drop("_named")
-    renewed = prepare_campaigns(of_late(web), of_late(app), of_late(results, "customer_id")).select(*FEED_COLUMNS)
-    before = published.where("_named").drop("_named").distinct().select(
-        *[F.col(c).alias(f"_{c}") for c in FEED_COLUMNS], F.lit(True).alias("_held"))
-    same_row = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FEED_COLUMNS])
-    return untouched.withColumn("revised", F.lit(False)).unionByName(
-        renewed.join(before, same_row, "left").select(*FEED_COLUMNS, F.col("_held").isNull().alias("revised")))
+    # left_join spreads customers with very many rows
+    theirs = left_join(results, customers, "customer_id", "_late", matched_only=True).drop("_named")
+    renewed = prepare_campaigns(web, app, theirs, matched_only=True).select(*FEED_COLUMNS)
+    held = left_join(published.select(*FEED_COLUMNS), customers, "customer", "_late")
+    # Equal rows of both versions meet once; each row stays as often as its version has it.
+    both = held.select(*FEED_COLUMNS, F.lit(1).alias("_old"), F.when(F.col("_named"), 0).otherwise(1).alias("_kept")).unionByName(
+        renewed.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_kept")))
+    merged = deal_out(both, published.count(), *FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(
+        F.sum("_kept").cast("int").alias("_copies"), (F.max("_old") == 0).alias("revised")).where("_copies > 0")
+    return merged.select(*FEED_COLUMNS, "revised", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop("col")
 
 
 def publish_late_results(spark: SparkSession, name: str, web: DataFrame, app: DataFrame, results: DataFrame,
