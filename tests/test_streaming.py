@@ -152,3 +152,17 @@ def test_stream_snapshot_modes(spark, scratch):
     _land(landing, "part-2.csv", LINES_B, 1_700_000_100)
     assert feed.stream_snapshot(feed.feed_stream(spark, str(landing)), str(scratch / "rows"),
                                 str(scratch / "rows-ck")).count() == 5
+
+
+def test_settings_for_small_batches_hold_only_while_the_stream_runs(spark, scratch):
+    sink, source = "spark.sql.streaming.fileSink.log.cleanupDelay", "spark.sql.streaming.fileSource.log.cleanupDelay"
+    manager = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.set(sink, "5m")
+    try:
+        with feed.small_batches(spark, str(scratch / "checkpoint")):
+            assert (spark.conf.get(sink), spark.conf.get(source)) == ("5m", "1m")
+            assert spark.conf.get(manager).endswith(".FileSystemBasedCheckpointFileManager")
+        assert spark.conf.get(sink) == "5m"
+        assert source not in spark.conf.getAll and manager not in spark.conf.getAll
+    finally:
+        spark.conf.unset(sink)
